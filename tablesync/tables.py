@@ -8,7 +8,7 @@ Spark prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 SCHEMAS_DDL = {
     "receipt_lines": (
@@ -44,8 +44,31 @@ SCHEMAS_DDL = {
 RETAIL_TABLES = tuple(SCHEMAS_DDL)
 
 
-def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS_DDL[name])
+# Spark types by the names used in the declarations above.
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "TINYINT": T.ByteType(),
+    "DOUBLE": T.DoubleType(),
+    "DECIMAL(12,2)": T.DecimalType(12, 2),
+    "BOOLEAN": T.BooleanType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def struct(ddl: str) -> T.StructType:
+    """A ``StructType`` from ``name TYPE, ...`` using the simple type names above (no session needed)."""
+    fields = []
+    for part in ddl.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip()]))
+    return T.StructType(fields)
+
+
+def schema_of(name: str) -> T.StructType:
+    return struct(SCHEMAS_DDL[name])
 
 
 def table_path(base_dir: str, name: str) -> str:
