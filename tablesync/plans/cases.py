@@ -27,8 +27,12 @@ def lost_sales(close_date, start_date):
 
 
 def winning_checks(checks: DataFrame) -> DataFrame:
-    """One check per case: the latest, ties to the highest check id (NULL case ids dropped)."""
-    return pick_per_key(checks, KEY, CHECK_ORDER, highest=True)
+    """One check per case: the latest, ties to the highest check id (NULL case ids dropped).
+
+    Only the columns a closing uses are carried through the shuffle; the
+    auditor's free-text remark never leaves the scan.
+    """
+    return pick_per_key(checks.select(KEY, *CHECK_ORDER), KEY, CHECK_ORDER, highest=True)
 
 
 def close_cases(cases: DataFrame, checks: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def close_cases(cases: DataFrame, checks: DataFrame) -> DataFrame:
 
 def orphan_checks(checks: DataFrame, cases: DataFrame) -> DataFrame:
     """Checks that cannot close a case properly, once per check id, with the problem."""
-    distinct_checks = checks.dropDuplicates(["check_id"]).select("check_id", KEY, "check_date_time")
+    distinct_checks = checks.select("check_id", KEY, "check_date_time").dropDuplicates(["check_id"])
     known = cases.select(KEY, "start_date", F.lit(True).alias("__known"))
     j = distinct_checks.join(known, KEY, "left")
     problem = (
