@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from tablesync.operators.prepare import dedupe_rows, drop_null_rows
 from tablesync.plans.cases import winning_checks
-from tablesync.plans.products import latest_changes
-from tablesync.sinks.jdbc import apply_staged, insert_rows, merge_cdc_sql, merge_update_sql, write_table
+from tablesync.operators.changes import pick_per_key
+from tablesync.plans.products import FEED_ORDER, feed_as_rows, latest_changes
+from tablesync.sinks.jdbc import apply_staged, delete_matching_sql, insert_rows, merge_cdc_sql, merge_update_sql, write_table
 from tablesync.sources.jdbc import Database, read_parallel, read_query, read_table
 from tablesync.tables import schema_of, struct
 
@@ -121,6 +122,63 @@ def merge_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
     return apply_staged(winners, db, lambda stg: [merge_cdc_sql(db, table, stg, ["plu"], set_sql, insert_sql, delete_when)])
 
 
+# ---------------------------------------------------------------- other keyed changes inside the database
+
+
+def delist_one_file_in_database(requests: DataFrame, file_name: str, file_date, db: Database, table: str) -> int:
+    """Set one constant, the file's date, as ``out_date`` on every listing the file names.
+
+    The distinct listed ids are staged; one UPDATE … WHERE EXISTS applies the
+    constant.  Repeated, NULL and unknown ids change nothing.
+    """
+    ids = requests.where((F.col("file_name") == F.lit(file_name)) & F.col("listing_id").isNotNull()).select("listing_id").distinct()
+    q = db.quote
+    date_sql = "{d '" + str(file_date) + "'}"
+    return apply_staged(ids, db, lambda stg: [
+        f"UPDATE {table} t SET {q('out_date')} = {date_sql} "
+        f"WHERE EXISTS (SELECT 1 FROM {stg} s WHERE s.{q('listing_id')} = t.{q('listing_id')})"
+    ])
+
+
+def delete_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
+    """Delete every product code named by a delete row of the feed, in one transaction."""
+    codes = feed.where((F.col("op") == "D") & F.col("plu").isNotNull()).select("plu").distinct()
+    return apply_staged(codes, db, lambda stg: [delete_matching_sql(db, table, stg, ["plu"])])
+
+
+def insert_new_products_in_database(feed: DataFrame, db: Database, table: str) -> int:
+    """Insert the feed's insert rows for codes the table lacks; NULL codes are inserted as they are.
+
+    One change per new code is staged (lowest seq, then lowest feed id), and
+    an INSERT … WHERE NOT EXISTS leaves existing codes untouched.
+    """
+    changes = feed_as_rows(feed.where(F.col("op") == "I"))
+    first = pick_per_key(changes, "plu", FEED_ORDER, highest=False).drop("seq", "feed_id")
+    nulls = changes.where(F.col("plu").isNull()).drop("seq", "feed_id")
+    cols = first.columns
+    q = db.quote
+    names = ", ".join(q(c) for c in cols)
+    return apply_staged(first.unionByName(nulls), db, lambda stg: [
+        f"INSERT INTO {table} ({names}) SELECT {', '.join('s.' + q(c) for c in cols)} FROM {stg} s "
+        f"WHERE s.{q('plu')} IS NULL OR NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{q('plu')} = s.{q('plu')})"
+    ])
+
+
+def update_prices_in_database(feed: DataFrame, db: Database, table: str) -> int:
+    """Guarded price update inside the database: positive prices from insert and update rows only."""
+    qualifying = feed.where(
+        F.col("op").isin("I", "U") & F.col("plu").isNotNull() & F.col("list_price").isNotNull()
+        & (F.col("list_price") > F.lit(0).cast("decimal(12,2)"))
+    )
+    winners = pick_per_key(qualifying, "plu", FEED_ORDER, highest=True).select("plu", "list_price", "changed_at")
+    q = db.quote
+    set_sql = {
+        "list_price": f"s.{q('list_price')}",
+        "updated_at": f"COALESCE(s.{q('changed_at')}, t.{q('updated_at')})",
+    }
+    return apply_staged(winners, db, lambda stg: [merge_update_sql(db, table, stg, ["plu"], set_sql)])
+
+
 # ---------------------------------------------------------------- reads that let the database work
 
 
