@@ -43,8 +43,11 @@ def test_dedupe_any_keeps_one_whole_row_per_pair(spark, odd):
     lines = read_feed(spark, odd, "receipt_lines")
     out = validation.dedupe_any(spark, odd)
     assert out.count() == lines.select("shop_id", "plu").distinct().count()
-    every = {tuple(r) for r in lines.collect()}
-    assert all(tuple(r) in every for r in out.collect())
+    def key(r):
+        return tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+
+    every = {key(r) for r in lines.collect()}
+    assert all(key(r) in every for r in out.collect())
 
 
 def test_null_report_matches_brute_force(spark, odd):
