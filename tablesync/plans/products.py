@@ -8,6 +8,8 @@ some are re-delivered, so every job here picks winners by ``(seq, feed_id)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tablesync.operators.changes import (
     update_from,
     upsert,
 )
+from tablesync.session import scratch_path
 from tablesync.tables import read_feed
 
 KEY = "plu"
@@ -159,6 +162,48 @@ def replay_rounds(products: DataFrame, feed: DataFrame) -> DataFrame:
     return merged
 
 
+def replay_days(
+    spark: SparkSession,
+    master: DataFrame,
+    feed: DataFrame,
+    state_dir: str,
+    max_days: int | None = None,
+) -> DataFrame:
+    """Nightly replay with a durable record: apply pending days of the feed, at most ``max_days`` per run.
+
+    Each run applies its days as one change (one new master version under
+    ``state_dir``) and then records the last finished day with that version.
+    A restarted run reads the record and continues with the next day; the
+    round of rows without ``changed_at`` runs after every dated day.
+    Returns the master after this run.
+    """
+    progress_path = f"{state_dir.rstrip('/')}/progress"
+    last_day, current = None, master
+    try:
+        done = spark.read.parquet(progress_path).orderBy(F.desc("round_day")).first()
+    except Exception as exc:  # nothing recorded yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        done = None
+    if done is not None:
+        last_day = done["round_day"]
+        current = spark.read.schema(master.schema).parquet(done["version"])
+    day = F.coalesce(F.unix_date(utc_date("changed_at")), F.lit(NULL_DAY))
+    pending = feed.where(F.col("plu").isNotNull()).select(day.alias("d")).distinct()
+    if last_day is not None:
+        pending = pending.where(F.col("d") > F.lit(last_day))
+    days = sorted(r[0] for r in pending.collect())
+    if max_days is not None:
+        days = days[:max_days]
+    if not days:
+        return current
+    chunk = feed.where(day.isin(days))
+    version = f"{state_dir.rstrip('/')}/version_{days[-1]}_{uuid.uuid4().hex[:8]}"
+    replay_rounds(current, chunk).write.mode("errorifexists").parquet(version)
+    spark.createDataFrame([(days[-1], version)], "round_day INT, version STRING").write.mode("append").parquet(progress_path)
+    return spark.read.schema(master.schema).parquet(version)
+
+
 def script_statements(feed: DataFrame, table: str = "products") -> DataFrame:
     """The feed's net effect per code as SQL text, for a database without direct access.
 
@@ -216,7 +261,9 @@ def sync_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def products_replay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replay_rounds(read_feed(spark, base_dir, "products"), read_feed(spark, base_dir, "product_feed"))
+    """The master rebuilt from the feed day by day, with progress recorded in a fresh state folder."""
+    state = scratch_path(spark, "product_replay")
+    return replay_days(spark, read_feed(spark, base_dir, "products"), read_feed(spark, base_dir, "product_feed"), state)
 
 
 def products_script_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,14 +61,27 @@ def _jdbc_write(df: DataFrame, db: Database, table: str, mode: str, batch_size:
 
 
 def stage(df: DataFrame, db: Database, batch_size: int = 1000, num_partitions: int | None = None,
-          nan_safe: bool = False, prefix: str = "STG") -> tuple[str, int]:
+          nan_safe: bool = False, prefix: str = "STG", attempts: int = 2) -> tuple[str, int]:
     """Write ``df`` to a new, uniquely named staging table and check its row count.
 
     The count of rows Spark produced is observed during the same write (each
     task counted once), then compared with what the staging table holds.  A
-    mismatch (a task retried after it had committed) raises after dropping
-    the staging table.  Returns the staging table name and its row count.
+    mismatch means a task was retried after it had committed (e.g. a lost
+    executor); the staging table is dropped and the rows staged again into a
+    fresh one, up to ``attempts`` times.  Returns the staging table name and
+    its row count.
     """
+    for attempt in range(1, attempts + 1):
+        try:
+            return _stage_once(df, db, batch_size, num_partitions, nan_safe, prefix)
+        except StagingCountError:
+            if attempt == attempts:
+                raise
+    raise AssertionError("unreachable")
+
+
+def _stage_once(df: DataFrame, db: Database, batch_size: int, num_partitions: int | None, nan_safe: bool,
+                prefix: str) -> tuple[str, int]:
     name = f"{prefix}_{uuid.uuid4().hex[:16]}".upper()
     obs = Observation(f"staged_{name.lower()}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))

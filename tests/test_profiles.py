@@ -92,3 +92,16 @@ def test_replay_equals_merging_day_by_day(spark, sf0001):
         current = spark.createDataFrame(products.merge_feed(current, feed.where(day == F.lit(d))).collect(), master.schema)
     current = products.merge_feed(current, feed.where(F.col("changed_at").isNull()))
     assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, current.collect()), key=str)
+
+
+def test_replay_resumes_after_a_stop(spark, sf0001):
+    import tempfile
+
+    master = read_feed(spark, sf0001, "products")
+    feed = read_feed(spark, sf0001, "product_feed")
+    state = tempfile.mkdtemp(prefix="replay-")
+    products.replay_days(spark, master, feed, state, max_days=20)
+    products.replay_days(spark, master, feed, state, max_days=35)
+    resumed = products.replay_days(spark, master, feed, state)
+    once = products.replay_rounds(master, feed)
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
