@@ -16,9 +16,7 @@ from tablesync.tables import read_feed
 
 KEY = "case_id"
 CHECK_ORDER = ["check_date_time", "check_id"]
-LOST_UNITS_PER_DAY = 3.0 / 7.0
 CLOSED = 2
-CASE_COLUMNS = ["case_id", "shop_id", "plu", "start_date", "close_date", "status", "lost_sales"]
 
 
 def lost_sales(close_date, start_date):

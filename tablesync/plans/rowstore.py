@@ -51,8 +51,6 @@ def timestamp_literal(value: dt.datetime) -> str:
 # ---------------------------------------------------------------- exports of the case table
 
 
-CASE_SCHEMA = schema_of("stock_cases")
-
 
 def export_cases(cases: DataFrame, db: Database, table: str, mode: str) -> None:
     """Write the case table to the row store under a table-lifecycle mode."""
@@ -100,8 +98,6 @@ def close_cases_in_database(checks: DataFrame, db: Database, table: str) -> int:
 # ---------------------------------------------------------------- product feed merged inside the database
 
 
-PRODUCT_SCHEMA = schema_of("products")
-
 
 def merge_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
     """Apply the product feed to the master held in the database, atomically.

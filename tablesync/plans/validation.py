@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.literals import render_inserts
 from tablesync.functions.time import MICROS_PER_HOUR, utc_date
 from tablesync.operators import prepare
-from tablesync.tables import RETAIL_TABLES, read_feed, schema_of, table_path
+from tablesync.tables import RETAIL_TABLES, read_feed, table_path
 
 #: Target columns of the till-line export used to demonstrate column matching.
 TILL_EXPORT_COLUMNS = ["LINE_ID", "shop_id", "plu", "check_date_time", "quantity", "price", "discount"]

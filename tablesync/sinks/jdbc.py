@@ -41,11 +41,6 @@ def _text_double_types(df: DataFrame, db: Database) -> str | None:
     return ", ".join(f"`{c}` VARCHAR(40)" for c in cols) or None
 
 
-def declared_schema(df_schema: T.StructType, db: Database) -> str:
-    """``customSchema`` text that reads a table back with the Spark types it was written with."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df_schema.fields)
-
-
 def _jdbc_write(df: DataFrame, db: Database, table: str, mode: str, batch_size: int, num_partitions: int | None,
                 nan_safe: bool = False) -> None:
     writer = df.write.format("jdbc").option("url", db.url).option("dbtable", table).option("batchsize", batch_size)
