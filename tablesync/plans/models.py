@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.time import MICROS_PER_DAY, fractional_days, utc_date
+from tablesync.session import scratch_path
 from tablesync.tables import read_feed
 
 # ---------------------------------------------------------------- case duration
@@ -241,7 +242,11 @@ def stockout_risk(lines: DataFrame, cases: DataFrame, products: DataFrame) -> Da
     first = first_day + dt.timedelta(days=LOOKBACK_DAYS)
     base = (first - dt.date(1970, 1, 1)).days
     last_day = (last_sale - dt.date(1970, 1, 1)).days + 1
-    snaps = risk_snapshots(lines, cases, products, first)
+    # Written once to the shared scratch folder: training makes several passes
+    # and scoring one more, and none of them should recompute the snapshots.
+    snaps_path = scratch_path(lines.sparkSession, "risk_snapshots")
+    risk_snapshots(lines, cases, products, first).write.parquet(snaps_path)
+    snaps = lines.sparkSession.read.parquet(snaps_path)
     model = train_risk_model(snaps, last_day)
     # The first cutoff at or after the end of the data opens the week to predict.
     current_day = base + -(-(last_day - base) // 7) * 7

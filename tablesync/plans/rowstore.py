@@ -92,7 +92,7 @@ def close_cases_in_database(checks: DataFrame, db: Database, table: str) -> int:
         "status": "2",
         "lost_sales": f"{days} * 3.0 / 7.0",
     }
-    return apply_staged(winners, db, lambda stg: [merge_update_sql(db, table, stg, ["case_id"], set_sql)])
+    return apply_staged(winners, db, lambda stg: [merge_update_sql(db, table, stg, ["case_id"], set_sql)], index_keys=["case_id"])
 
 
 # ---------------------------------------------------------------- product feed merged inside the database
@@ -115,7 +115,9 @@ def merge_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
     insert_sql = {c: f"s.{q(c)}" for c in ["plu", "product_name", "category", "list_price", "is_weighted"]}
     insert_sql["updated_at"] = f"s.{q('changed_at')}"
     delete_when = f"s.{q('is_delete')} = TRUE"
-    return apply_staged(winners, db, lambda stg: [merge_cdc_sql(db, table, stg, ["plu"], set_sql, insert_sql, delete_when)])
+    return apply_staged(
+        winners, db, lambda stg: [merge_cdc_sql(db, table, stg, ["plu"], set_sql, insert_sql, delete_when)], index_keys=["plu"]
+    )
 
 
 # ---------------------------------------------------------------- other keyed changes inside the database
@@ -133,13 +135,13 @@ def delist_one_file_in_database(requests: DataFrame, file_name: str, file_date,
     return apply_staged(ids, db, lambda stg: [
         f"UPDATE {table} t SET {q('out_date')} = {date_sql} "
         f"WHERE EXISTS (SELECT 1 FROM {stg} s WHERE s.{q('listing_id')} = t.{q('listing_id')})"
-    ])
+    ], index_keys=["listing_id"])
 
 
 def delete_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
     """Delete every product code named by a delete row of the feed, in one transaction."""
     codes = feed.where((F.col("op") == "D") & F.col("plu").isNotNull()).select("plu").distinct()
-    return apply_staged(codes, db, lambda stg: [delete_matching_sql(db, table, stg, ["plu"])])
+    return apply_staged(codes, db, lambda stg: [delete_matching_sql(db, table, stg, ["plu"])], index_keys=["plu"])
 
 
 def insert_new_products_in_database(feed: DataFrame, db: Database, table: str) -> int:
@@ -157,7 +159,7 @@ def insert_new_products_in_database(feed: DataFrame, db: Database, table: str) -
     return apply_staged(first.unionByName(nulls), db, lambda stg: [
         f"INSERT INTO {table} ({names}) SELECT {', '.join('s.' + q(c) for c in cols)} FROM {stg} s "
         f"WHERE s.{q('plu')} IS NULL OR NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{q('plu')} = s.{q('plu')})"
-    ])
+    ], index_keys=["plu"])
 
 
 def update_prices_in_database(feed: DataFrame, db: Database, table: str) -> int:
@@ -172,7 +174,7 @@ def update_prices_in_database(feed: DataFrame, db: Database, table: str) -> int:
         "list_price": f"s.{q('list_price')}",
         "updated_at": f"COALESCE(s.{q('changed_at')}, t.{q('updated_at')})",
     }
-    return apply_staged(winners, db, lambda stg: [merge_update_sql(db, table, stg, ["plu"], set_sql)])
+    return apply_staged(winners, db, lambda stg: [merge_update_sql(db, table, stg, ["plu"], set_sql)], index_keys=["plu"])
 
 
 # ---------------------------------------------------------------- reads that let the database work

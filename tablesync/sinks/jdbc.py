@@ -105,12 +105,19 @@ def apply_staged(
     batch_size: int = 1000,
     num_partitions: int | None = None,
     nan_safe: bool = False,
+    index_keys: Sequence[str] | None = None,
 ) -> int:
-    """Stage ``df``, then run ``statements(staging_table)`` in one transaction; always drop the staging table."""
+    """Stage ``df``, then run ``statements(staging_table)`` in one transaction; always drop the staging table.
+
+    ``index_keys`` are indexed on the staging table first (in the same
+    transaction), so the database joins the change set to the target by
+    index lookups instead of scanning the staging table once per target row.
+    """
     spark = df.sparkSession
     name, rows = stage(df, db, batch_size, num_partitions, nan_safe)
+    index = [f"CREATE INDEX {name}_K ON {name} ({', '.join(db.quote(k) for k in index_keys)})"] if index_keys else []
     try:
-        db.execute(spark, list(statements(name)))
+        db.execute(spark, index + list(statements(name)))
     finally:
         drop_quietly(spark, db, name)
     return rows
@@ -187,9 +194,18 @@ def _on(db: Database, keys: Sequence[str], left: str = "t", right: str = "s") ->
 
 
 def merge_update_sql(db: Database, table: str, staging: str, keys: Sequence[str], set_sql: Mapping[str, str]) -> str:
-    """UPDATE matched rows from the staging table; ``set_sql`` values are SQL over ``t.`` and ``s.``."""
-    sets = ", ".join(f"{db.quote(c)} = {e}" for c, e in set_sql.items())
-    return f"MERGE INTO {table} t USING {staging} s ON {_on(db, keys)} WHEN MATCHED THEN UPDATE SET {sets}"
+    """UPDATE target rows matched by a staged change; ``set_sql`` values are SQL over ``t.`` and ``s.``.
+
+    Written as ``UPDATE … WHERE EXISTS`` with correlated values, so the
+    database walks the target once and finds each change through the
+    staging table's key index, whether or not the target is indexed.
+    """
+    on = _on(db, keys)
+    sets = ", ".join(
+        f"{db.quote(c)} = (SELECT {e} FROM {staging} s WHERE {on})" if "s." in e else f"{db.quote(c)} = {e}"
+        for c, e in set_sql.items()
+    )
+    return f"UPDATE {table} t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on})"
 
 
 def merge_cdc_sql(
@@ -247,5 +263,6 @@ def insert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str] | N
     by_lower = {c.lower(): c for c in target_cols}
     renamed = conformed.select(*[F.col(c).alias(by_lower[c.lower()]) for c in shared])
     return apply_staged(
-        renamed, db, lambda stg: [insert_missing_sql(db, table, stg, keys, renamed.columns)], batch_size, num_partitions
+        renamed, db, lambda stg: [insert_missing_sql(db, table, stg, keys, renamed.columns)], batch_size, num_partitions,
+        index_keys=keys,
     )
