@@ -19,7 +19,16 @@ from tablesync.operators.prepare import dedupe_rows, drop_null_rows
 from tablesync.plans.cases import winning_checks
 from tablesync.operators.changes import pick_per_key
 from tablesync.plans.products import FEED_ORDER, feed_as_rows, latest_changes
-from tablesync.sinks.jdbc import apply_staged, delete_matching_sql, insert_rows, merge_cdc_sql, merge_update_sql, write_table
+from tablesync.sinks.jdbc import (
+    apply_staged,
+    delete_matching_sql,
+    drop_quietly,
+    insert_rows,
+    merge_cdc_sql,
+    merge_update_sql,
+    stage,
+    write_table,
+)
 from tablesync.sources.jdbc import Database, read_parallel, read_query, read_table
 from tablesync.tables import schema_of, struct
 
@@ -273,9 +282,14 @@ class IncrementalSync:
         low = "" if previous is None else f"{q(self.column)} > {timestamp_literal(previous)} AND "
         window_sql = f"{low}{q(self.column)} <= {timestamp_literal(cutoff)}"
 
+        # Rows above the stored mark were never committed (rows and mark commit
+        # together), so the window only needs clearing when a round is repeated.
+        mark = self.mark(spark)
+        repeated = mark is not None and (previous is None or previous < dt.datetime.fromisoformat(str(mark)))
+        clear = [f"DELETE FROM {self.table} WHERE {window_sql}"] if repeated else []
+
         def statements(stg: str) -> list[str]:
-            return [
-                f"DELETE FROM {self.table} WHERE {window_sql}",
+            return clear + [
                 f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {stg}",
                 f"DELETE FROM {self.mark_table} WHERE {q('table_name')} = '{self.table}'",
                 f"INSERT INTO {self.mark_table} ({q('table_name')}, {q('mark')}) VALUES ('{self.table}', {timestamp_literal(cutoff)})",
@@ -295,20 +309,42 @@ class IncrementalSync:
         return out
 
     def run(self, source: DataFrame, first: dt.datetime, step: dt.timedelta, max_rounds: int | None = None) -> int:
-        """Run the rounds still pending after the stored mark; returns how many ran."""
+        """Run the rounds still pending after the stored mark; returns how many ran.
+
+        Catching up over many rounds costs one Spark job: every pending row is
+        staged once (indexed on the mark column), then each round is its own
+        transaction inserting its window from the staging table and storing
+        its cutoff, so a stop between rounds loses nothing and repeats nothing.
+        """
         spark = source.sparkSession
         mark = self.mark(spark)
         mark = None if mark is None else dt.datetime.fromisoformat(str(mark))
-        done = 0
-        previous = None
+        rounds, previous = [], None
         for cut in self.cutoffs(source, first, step):
-            if mark is not None and cut <= mark:
-                previous = cut
-                continue
-            if max_rounds is not None and done >= max_rounds:
-                break
-            self.run_round(source, cut, previous)
+            if mark is None or cut > mark:
+                rounds.append((previous, cut))
             previous = cut
-            done += 1
-        return done
-
+        if max_rounds is not None:
+            rounds = rounds[:max_rounds]
+        if not rounds:
+            return 0
+        low, high = rounds[0][0], rounds[-1][1]
+        c = F.col(self.column)
+        window = c <= F.lit(_utc(high)) if low is None else (c > F.lit(_utc(low))) & (c <= F.lit(_utc(high)))
+        q = self.db.quote
+        cols = ", ".join(q(x) for x in source.columns)
+        name, _ = stage(source.where(window), self.db, nan_safe=True)
+        try:
+            self.db.execute(spark, [f"CREATE INDEX {name}_K ON {name} ({q(self.column)})"])
+            for prev, cut in rounds:
+                lower = "" if prev is None else f"{q(self.column)} > {timestamp_literal(prev)} AND "
+                self.db.execute(spark, [
+                    f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {name} "
+                    f"WHERE {lower}{q(self.column)} <= {timestamp_literal(cut)}",
+                    f"DELETE FROM {self.mark_table} WHERE {q('table_name')} = '{self.table}'",
+                    f"INSERT INTO {self.mark_table} ({q('table_name')}, {q('mark')}) "
+                    f"VALUES ('{self.table}', {timestamp_literal(cut)})",
+                ])
+        finally:
+            drop_quietly(spark, self.db, name)
+        return len(rounds)
