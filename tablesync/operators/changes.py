@@ -73,10 +73,13 @@ def one_change_per_key(
     keys: Sequence[str],
     order_by: Sequence[str | Column] | None,
     highest: bool = True,
+    unique: bool = False,
 ) -> DataFrame:
+    """Changes reduced to one per non-NULL key; ``unique`` says the caller already guarantees it."""
     if order_by:
         return pick_per_key(changes, keys, order_by, highest)
-    require_unique_keys(changes, keys)
+    if not unique:
+        require_unique_keys(changes, keys)
     return changes.where(_all_keys_set(keys))
 
 
@@ -88,17 +91,20 @@ def update_from(
     order_by: Sequence[str | Column] | None = None,
     highest: bool = True,
     change_keys: Sequence[str] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """UPDATE target rows that match a change, SET computed from both rows.
 
     ``set_exprs`` maps a target column to an expression over ``t.<col>`` (the
     target row) and ``c.<col>`` (the change row).  Unmatched target rows keep
     every value; changes matching no target row insert nothing.  With repeated
-    change keys, ``order_by`` picks the winner, else the call raises.
+    change keys, ``order_by`` picks the winner, else the call raises (pass
+    ``unique=True`` when the changes are unique by construction, e.g. grouped
+    by the key, to skip that check).
     """
     keys = _keys(keys)
     change_keys = _keys(change_keys) if change_keys else keys
-    winners = one_change_per_key(changes, change_keys, order_by, highest)
+    winners = one_change_per_key(changes, change_keys, order_by, highest, unique)
     t = target.alias("t")
     c = winners.withColumn(_MATCH, F.lit(True)).alias("c")
     cond = [F.col(f"t.{tk}") == F.col(f"c.{ck}") for tk, ck in zip(keys, change_keys)]
@@ -128,7 +134,7 @@ def update_constants(
     id_keys = _keys(id_keys) if id_keys else target_keys
     listed = ids.select(*[quoted(k) for k in id_keys]).where(_all_keys_set(id_keys)).distinct()
     set_exprs = {col: F.lit(v) for col, v in values.items()}
-    return update_from(target, listed, target_keys, set_exprs, change_keys=id_keys)
+    return update_from(target, listed, target_keys, set_exprs, change_keys=id_keys, unique=True)
 
 
 def delete_matching(target: DataFrame, changes: DataFrame, keys: str | Sequence[str], change_keys: Sequence[str] | None = None) -> DataFrame:

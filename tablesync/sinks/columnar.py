@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tablesync.functions.time import month_text, utc_date
 from tablesync.operators.prepare import coerce_columnar_types, fill_type_defaults, quoted, require_no_temporal_nulls
-from tablesync.session import path_exists, remove_own_path, scratch_path
+from tablesync.session import hadoop_fs, path_exists, remove_own_path, scratch_path
 
 MODES = ("append", "recreate", "create")
 
@@ -178,9 +178,24 @@ class ColumnarTable:
         self._write(staged.repartitionByRange(*cols).sortWithinPartitions(*cols), "overwrite")
         remove_own_path(self.spark, staged_path)
 
+    def months(self) -> list[str]:
+        """The month folders of the table, from the file listing (no data read)."""
+        fs, jpath = hadoop_fs(self.spark, self.path)
+        prefix = f"{self.month_column}="
+        return sorted(
+            s.getPath().getName()[len(prefix):] for s in fs.listStatus(jpath)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)
+        )
+
     def compact(self) -> None:
-        """Rewrite every month as one key-ordered set of files, rows unchanged."""
-        self.replace_months(self.read(with_month=True))
+        """Rewrite each month as one key-ordered set of files, rows unchanged.
+
+        Months are rewritten one at a time, so scratch space stays bounded by
+        the largest month and a stop leaves every month either as before or
+        fully rewritten.
+        """
+        for month in self.months():
+            self.replace_months(self.read(with_month=True).where(F.col(self.month_column) == F.lit(month)))
 
     def month_counts(self) -> DataFrame:
         return self.read(with_month=True).groupBy(self.month_column).count()

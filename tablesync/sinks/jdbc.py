@@ -43,11 +43,13 @@ def _text_double_types(df: DataFrame, db: Database) -> str | None:
 
 def _jdbc_write(df: DataFrame, db: Database, table: str, mode: str, batch_size: int, num_partitions: int | None,
                 nan_safe: bool = False) -> None:
+    if num_partitions and df.rdd.getNumPartitions() > num_partitions:
+        # Cap the concurrent connections with a shuffle rather than Spark's
+        # coalesce, so the work before the write keeps its parallelism.
+        df = df.repartition(num_partitions)
     writer = df.write.format("jdbc").option("url", db.url).option("dbtable", table).option("batchsize", batch_size)
     for k, v in db.properties.items():
         writer = writer.option(k, v)
-    if num_partitions:
-        writer = writer.option("numPartitions", num_partitions)
     if nan_safe:
         types = _text_double_types(df, db)
         if types:
