@@ -84,7 +84,7 @@ def lost_sales_by_shop_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return lost_sales_per_shop_month(read_feed(spark, base_dir, "stock_cases"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), used by the tests
 
 CLOSED_CASES_SQL = """
 WITH w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY check_date_time DESC, check_id DESC) AS rn

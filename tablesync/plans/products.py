@@ -270,7 +270,7 @@ def products_script_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return script_statements(read_feed(spark, base_dir, "product_feed"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), used by the tests
 
 LATEST_FEED_SQL = """
 SELECT feed_id, plu, op, seq, changed_at, product_name, category, list_price, is_weighted

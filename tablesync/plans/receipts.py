@@ -188,7 +188,7 @@ def receipts_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), used by the tests
 
 PREPARED_RECEIPTS_SQL = """
 SELECT line_id, receipt_id, coalesce(shop_id, 0) AS shop_id, coalesce(plu, 0) AS plu,

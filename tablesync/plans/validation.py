@@ -135,7 +135,7 @@ def sample_rows_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_rows(read_feed(spark, base_dir, "receipt_lines"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), used by the tests
 
 CONFORMED_LINES_SQL = "SELECT line_id, shop_id, plu, check_date_time, quantity, price FROM receipt_lines"
 

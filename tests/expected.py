@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet files."""
+"""Compare a Spark result with an SQL statement of the expected rows, run by DuckDB over the same Parquet files."""
 
 import datetime as dt
 import decimal

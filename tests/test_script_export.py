@@ -5,7 +5,7 @@ import os
 import duckdb
 
 from tablesync.plans import products
-from tests.oracle import normalized, spark_rows
+from tests.expected import normalized, spark_rows
 
 
 def test_script_round_trip(spark, odd):
