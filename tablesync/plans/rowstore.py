@@ -299,11 +299,11 @@ class IncrementalSync:
 
     def cutoffs(self, source: DataFrame, first: dt.datetime, step: dt.timedelta) -> list[dt.datetime]:
         """Cutoffs every ``step`` from ``first`` until one passes the largest value of the column."""
-        latest = source.agg(F.max(self.column)).first()[0]
+        micros = source.agg(F.max(F.unix_micros(self.column))).first()[0]
         out = [first]
-        if latest is None:
+        if micros is None:
             return out
-        latest = latest.replace(tzinfo=None) if latest.tzinfo is None else latest.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        latest = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
         while out[-1] < latest:
             out.append(out[-1] + step)
         return out

@@ -7,9 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job in this library assumes. UTC keeps date derivations stable
-#: across machines; AQE sizes shuffles and picks broadcast joins from runtime sizes.
+#: across machines (JVMs in UTC too, so timestamps sent over JDBC keep their UTC
+#: wall clock); AQE sizes shuffles and picks broadcast joins from runtime sizes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+    "spark.executor.extraJavaOptions": "-Duser.timezone=UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
