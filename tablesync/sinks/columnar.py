@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.functions.time import month_text, utc_date
-from tablesync.operators.prepare import coerce_columnar_types, fill_type_defaults, quoted, require_no_temporal_nulls
+from tablesync.operators.prepare import (
+    coerce_columnar_types,
+    conform_columns,
+    fill_type_defaults,
+    quoted,
+    require_no_temporal_nulls,
+)
 from tablesync.session import hadoop_fs, path_exists, remove_own_path, scratch_path
 
 MODES = ("append", "recreate", "create")
@@ -161,6 +167,10 @@ class ColumnarTable:
             ).parquet(self.path)
             remove_own_path(self.spark, staged_path)
             return
+        if self.exists():
+            # Like any append, keep only the columns the table already has.
+            stored = [f.name for f in self._stored_schema().fields if f.name != self.month_column]
+            prepared = conform_columns(prepared, stored)
         self._write(self.laid_out(prepared), "append")
 
     def replace_months(self, rows_with_month: DataFrame) -> None:
@@ -168,7 +178,9 @@ class ColumnarTable:
 
         The rows are staged first, because a table cannot be overwritten from
         its own scan; the months are then swapped in by dynamic partition
-        overwrite, each month folder as a unit.  Months not present are untouched.
+        overwrite, each month folder as a unit.  Months not present are
+        untouched.  The staged copy is removed only after the swap, so a job
+        stopped during it leaves the rows recoverable.
         """
         staged_path = scratch_path(self.spark, "months")
         rows_with_month.write.partitionBy(self.month_column).parquet(staged_path)

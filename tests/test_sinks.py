@@ -112,3 +112,13 @@ def test_columnar_files_are_key_ordered_within_month(spark, sf0001):
         for f in sorted(files):
             ids.extend(r.line_id for r in spark.read.parquet(f).select("line_id").collect())
         assert ids == sorted(ids)
+
+
+def test_columnar_append_keeps_the_tables_columns(spark, sf0001):
+    lines = read_feed(spark, sf0001, "receipt_lines")
+    table = _table(spark)
+    receipts.load_receipts(table, lines, "append")
+    extra = receipts.as_receipt_rows(lines).withColumn("surplus", F.lit(1))
+    table.load(extra, "append")
+    back = table.read()
+    assert "surplus" not in back.columns and back.count() == 2 * lines.count()
