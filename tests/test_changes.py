@@ -89,3 +89,28 @@ def test_pick_per_key_does_not_depend_on_partitioning(spark):
     a = changes.pick_per_key(df.repartition(1), "k", ["o", "id"]).collect()
     b = changes.pick_per_key(df.repartition(13), "k", ["o", "id"]).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_name_key_lowercases_by_unicode_and_trims_outer_white_space(spark):
+    from tablesync.plans.products import name_key
+
+    # Made-up product names: Cyrillic capitals, accents, inner double space, tabs and no-break spaces.
+    names = ["МОЛОКО", "  Crème  Brûlée \t", " Tea ", None, ""]
+    df = spark.createDataFrame([(n,) for n in names], "n STRING")
+    got = [r[0] for r in df.select(name_key(F.col("n"))).collect()]
+    assert got == ["молоко", "crème  brûlée", "tea", None, ""]
+
+
+def test_insert_computed_prices_in_cents(spark):
+    from decimal import Decimal
+
+    from tablesync.plans.products import PRICE_TABLE_SCHEMA, insert_prices
+
+    feed = spark.createDataFrame(
+        [(1, 10, "I", 1, None, " A ", None, Decimal("12.34"), None), (2, 11, "U", 2, None, "B", None, Decimal("1.00"), None),
+         (3, None, "I", 3, None, None, None, None, None)],
+        "feed_id BIGINT, plu BIGINT, op STRING, seq BIGINT, changed_at TIMESTAMP, product_name STRING, category STRING, "
+        "list_price DECIMAL(12,2), is_weighted BOOLEAN",
+    )
+    out = insert_prices(spark.createDataFrame([], PRICE_TABLE_SCHEMA), feed).collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(10, "a", 1234), (None, None, None)], key=str)
