@@ -189,18 +189,20 @@ def replay_days(
         last_day = done["round_day"]
         current = spark.read.schema(master.schema).parquet(done["version"])
     day = F.coalesce(F.unix_date(utc_date("changed_at")), F.lit(NULL_DAY))
-    pending = feed.where(F.col("plu").isNotNull()).select(day.alias("d")).distinct()
+    pending = feed.where(F.col("plu").isNotNull())
     if last_day is not None:
-        pending = pending.where(F.col("d") > F.lit(last_day))
-    days = sorted(r[0] for r in pending.collect())
-    if max_days is not None:
-        days = days[:max_days]
-    if not days:
+        pending = pending.where(day > F.lit(last_day))
+    if max_days is None:
+        through = pending.agg(F.max(day)).first()[0]
+    else:
+        days = sorted(r[0] for r in pending.select(day.alias("d")).distinct().collect())[:max_days]
+        through = days[-1] if days else None
+    if through is None:
         return current
-    chunk = feed.where(day.isin(days))
-    version = f"{state_dir.rstrip('/')}/version_{days[-1]}_{uuid.uuid4().hex[:8]}"
+    chunk = pending.where(day <= F.lit(through))
+    version = f"{state_dir.rstrip('/')}/version_{through}_{uuid.uuid4().hex[:8]}"
     replay_rounds(current, chunk).write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(days[-1], version)], "round_day INT, version STRING").write.mode("append").parquet(progress_path)
+    spark.createDataFrame([(through, version)], "round_day INT, version STRING").write.mode("append").parquet(progress_path)
     return spark.read.schema(master.schema).parquet(version)
 
 
