@@ -81,17 +81,31 @@ def test_schema_compare(spark, sf0001):
 
 
 def test_replay_equals_merging_day_by_day(spark, sf0001):
-    master = read_feed(spark, sf0001, "products")
+    """Brute force in plain Python: apply each day's winners to a dict, in day order, NULL day last."""
+    from tablesync.functions.time import utc_date
+
+    master = {r.plu: r.asDict() for r in read_feed(spark, sf0001, "products").collect()}
     feed = read_feed(spark, sf0001, "product_feed").where("plu IS NOT NULL")
-    fast = products.products_replay_by_day(spark, sf0001)
-    day = F.to_date(F.col("changed_at"))
-    days = sorted(r[0] for r in feed.select(day.alias("d")).where("d IS NOT NULL").distinct().collect())
-    current = master
+    rows = [r.asDict() for r in feed.withColumn("day", F.unix_date(utc_date("changed_at"))).collect()]
+    days = sorted({r["day"] for r in rows if r["day"] is not None}) + [None]
     for d in days:
-        # Materialise each round so the plan stays small; the tables are tiny here.
-        current = spark.createDataFrame(products.merge_feed(current, feed.where(day == F.lit(d))).collect(), master.schema)
-    current = products.merge_feed(current, feed.where(F.col("changed_at").isNull()))
-    assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, current.collect()), key=str)
+        winners = {}
+        for r in rows:
+            if r["day"] == d and (r["plu"] not in winners or (r["seq"], r["feed_id"]) > (winners[r["plu"]]["seq"], winners[r["plu"]]["feed_id"])):
+                winners[r["plu"]] = r
+        for plu, w in winners.items():
+            old = master.pop(plu, None)
+            if w["op"] != "D":
+                master[plu] = {
+                    "plu": plu, "product_name": w["product_name"], "category": w["category"],
+                    "unit": old["unit"] if old else None, "list_price": w["list_price"],
+                    "barcode": old["barcode"] if old else None, "is_weighted": w["is_weighted"],
+                    "updated_at": w["changed_at"],
+                }
+    fast = products.products_replay_by_day(spark, sf0001)
+    cols = fast.columns
+    expected = sorted((tuple(m[c] for c in cols) for m in master.values()), key=str)
+    assert sorted(map(tuple, fast.collect()), key=str) == expected
 
 
 def test_replay_resumes_after_a_stop(spark, sf0001):
