@@ -48,3 +48,24 @@ def sql_type_name(dtype: T.DataType) -> str:
 
 def is_temporal(field: T.StructField) -> bool:
     return isinstance(field.dataType, TEMPORAL_TYPES)
+
+
+def column_store_ddl(table: str, schema, date_column: str, keys=None) -> str:
+    """``CREATE TABLE`` text for a MergeTree column store: month partitions, sort keys (all columns by default).
+
+    Columns are not nullable, so rows must be filled with type defaults first.
+    A column the store cannot hold, or one named ``engine``, raises naming it.
+    """
+    fields = list(schema.fields)
+    for f in fields:
+        if f.name.lower() == "engine":
+            raise UnsupportedColumnError(f"a column named {f.name!r} clashes with the store's engine clause")
+    names = {f.name for f in fields}
+    if date_column not in names or not isinstance(schema[date_column].dataType, T.DateType):
+        raise ValueError(f"partition column {date_column!r} must be a DATE column of the rows")
+    order = list(keys) if keys else [f.name for f in fields]
+    cols = ", ".join(f"`{f.name}` {store_type(f)}" for f in fields)
+    return (
+        f"CREATE TABLE {table} ({cols}) ENGINE = MergeTree() "
+        f"PARTITION BY toYYYYMM(`{date_column}`) ORDER BY ({', '.join(f'`{k}`' for k in order)})"
+    )

@@ -268,3 +268,60 @@ def insert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str] | N
         renamed, db, lambda stg: [insert_missing_sql(db, table, stg, keys, renamed.columns)], batch_size, num_partitions,
         index_keys=keys,
     )
+
+
+COLUMN_STORE_MODES = ("append", "recreate", "create")
+
+
+def load_column_store(
+    df: DataFrame,
+    db: Database,
+    table: str,
+    date_column: str,
+    mode: str = "append",
+    keys: Sequence[str] | None = None,
+    batch_size: int = 1000,
+    num_partitions: int | None = None,
+) -> None:
+    """Load rows into a column-store table over JDBC, validating before anything is touched.
+
+    An unknown mode, a partition column that is not a DATE or a NULL date or
+    timestamp raise first.  Rows are then filled with type defaults and cast
+    to store types.  A missing table is created (with the store's engine
+    clause when the database is a column store), ``create`` refuses an
+    existing table, and ``recreate`` stages the prepared rows before the old
+    table is dropped.
+    """
+    from tablesync.functions.types import column_store_ddl
+    from tablesync.operators.prepare import coerce_columnar_types, fill_type_defaults, require_no_temporal_nulls
+
+    if mode not in COLUMN_STORE_MODES:
+        raise ValueError(f"unknown mode {mode!r}; expected one of {COLUMN_STORE_MODES}")
+    if date_column not in df.columns or not isinstance(df.schema[date_column].dataType, T.DateType):
+        raise ValueError(f"partition column {date_column!r} must be a DATE column of the rows")
+    require_no_temporal_nulls(df)
+    spark = df.sparkSession
+    exists = db.exists(spark, table)
+    if mode == "create" and exists:
+        raise RuntimeError(f"table {table} already exists")
+    prepared = coerce_columnar_types(fill_type_defaults(df, validate=False))
+
+    def create(name: str) -> None:
+        if db.dialect == "clickhouse":
+            db.execute(spark, [column_store_ddl(name, prepared.schema, date_column, keys)])
+            _jdbc_write(prepared, db, name, "append", batch_size, num_partitions)
+        else:
+            _jdbc_write(prepared, db, name, "errorifexists", batch_size, num_partitions)
+
+    if mode == "recreate" and exists:
+        staged = f"STG_{uuid.uuid4().hex[:16]}".upper()
+        try:
+            create(staged)
+            db.execute(spark, [f"DROP TABLE {table}", rename_table(db, staged, table)])
+        except Exception:
+            drop_quietly(spark, db, staged)
+            raise
+    elif exists:
+        _jdbc_write(conform_columns(prepared, db.schema_of(spark, table).names), db, table, "append", batch_size, num_partitions)
+    else:
+        create(table)

@@ -122,3 +122,40 @@ def test_columnar_append_keeps_the_tables_columns(spark, sf0001):
     table.load(extra, "append")
     back = table.read()
     assert "surplus" not in back.columns and back.count() == 2 * lines.count()
+
+
+def test_column_store_ddl_text(spark):
+    from pyspark.sql import types as T
+
+    from tablesync.functions.types import UnsupportedColumnError, column_store_ddl
+
+    schema = T.StructType([
+        T.StructField("plu", T.LongType()), T.StructField("kind", T.ByteType()),
+        T.StructField("sold_on", T.DateType()), T.StructField("at", T.TimestampType()),
+    ])
+    assert column_store_ddl("db.receipts", schema, "sold_on", ["plu"]) == (
+        "CREATE TABLE db.receipts (`plu` Int64, `kind` Int8, `sold_on` Date, `at` DateTime) "
+        "ENGINE = MergeTree() PARTITION BY toYYYYMM(`sold_on`) ORDER BY (`plu`)"
+    )
+    with pytest.raises(UnsupportedColumnError, match="engine"):
+        column_store_ddl("t", T.StructType([T.StructField("engine", T.StringType())]), "d")
+    with pytest.raises(ValueError):
+        column_store_ddl("t", schema, "at")
+
+
+def test_column_store_over_jdbc_modes(spark, sf0001):
+    from tablesync.sinks.jdbc import load_column_store
+
+    db = derby()
+    lines = receipts.as_receipt_rows(read_feed(spark, sf0001, "receipt_lines"))
+    with pytest.raises(ValueError):
+        load_column_store(lines, db, "R", "check_date_time")
+    load_column_store(lines, db, "R", "receipt_date", "create")
+    with pytest.raises(RuntimeError):
+        load_column_store(lines, db, "R", "receipt_date", "create")
+    load_column_store(lines, db, "R", "receipt_date", "append")
+    assert read_table(spark, db, "R").count() == 2 * lines.count()
+    load_column_store(lines, db, "R", "receipt_date", "recreate")
+    back = read_table(spark, db, "R")
+    assert back.count() == lines.count()
+    assert back.where("cashier IS NULL OR till_note IS NULL OR quantity IS NULL").count() == 0
