@@ -167,9 +167,10 @@ def write_table(
         conformed = conform_columns(df, target_cols)
         by_lower = {c.lower(): c for c in target_cols}
         cols = ", ".join(db.quote(by_lower[c.lower()]) for c in conformed.columns)
+        staged_cols = ", ".join(db.quote(c) for c in conformed.columns)
         apply_staged(
             conformed, db,
-            lambda stg: [f"DELETE FROM {table}", f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stg}"],
+            lambda stg: [f"DELETE FROM {table}", f"INSERT INTO {table} ({cols}) SELECT {staged_cols} FROM {stg}"],
             batch_size, num_partitions, nan_safe,
         )
         return

@@ -159,3 +159,10 @@ def test_column_store_over_jdbc_modes(spark, sf0001):
     back = read_table(spark, db, "R")
     assert back.count() == lines.count()
     assert back.where("cashier IS NULL OR till_note IS NULL OR quantity IS NULL").count() == 0
+
+
+def test_truncate_matches_names_regardless_of_case(spark):
+    db = derby()
+    write_table(spark.createDataFrame([(0, "seed")], "case_id BIGINT, note STRING"), db, "T6", "create")
+    write_table(spark.createDataFrame([(7, 1)], "CASE_ID BIGINT, Extra INT"), db, "T6", "truncate")
+    assert rows(spark, db, "T6") == [(7, None)]
