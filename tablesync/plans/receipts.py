@@ -102,6 +102,27 @@ def reload_day(table: ColumnarTable, lines: DataFrame, day: dt.date | str) -> No
     table.replace_months(kept.unionByName(prepared))
 
 
+def reload_late_days(table: ColumnarTable, lines: DataFrame, since) -> None:
+    """Reload every sale day that received lines arriving after ``since`` (the last load's mark).
+
+    The touched days are found from the feed; each affected month is rebuilt
+    from its stored rows of untouched days plus freshly prepared rows of the
+    touched days, and all those months are replaced in one job, each month as
+    a unit.  Rerunning with the same mark gives the same table.
+    """
+    rows = as_receipt_rows(lines)
+    late = lines.where(F.col("created") > F.lit(since).cast("timestamp"))
+    days = late.select(utc_date("check_date_time").alias(DATE_COLUMN)).distinct()
+    fresh = rows.join(days, DATE_COLUMN, "left_semi")
+    require_no_temporal_nulls(fresh)
+    month = month_text(F.col(DATE_COLUMN), table.month_format)
+    prepared = table.prepare(fresh, validate=False).withColumn(table.month_column, month)
+    months = days.select(month.alias(table.month_column)).distinct()
+    stored = table.read(with_month=True).join(months, table.month_column, "left_semi")
+    kept = stored.join(days, DATE_COLUMN, "left_anti")
+    table.replace_months(kept.unionByName(prepared))
+
+
 def finished_months(spark: SparkSession, progress_path: str) -> set[str]:
     try:
         return {r[0] for r in spark.read.parquet(progress_path).select("month").distinct().collect()}
