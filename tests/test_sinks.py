@@ -166,3 +166,17 @@ def test_truncate_matches_names_regardless_of_case(spark):
     write_table(spark.createDataFrame([(0, "seed")], "case_id BIGINT, note STRING"), db, "T6", "create")
     write_table(spark.createDataFrame([(7, 1)], "CASE_ID BIGINT, Extra INT"), db, "T6", "truncate")
     assert rows(spark, db, "T6") == [(7, None)]
+
+
+def test_late_day_reload_equals_a_full_load(spark, sf0001):
+    lines = read_feed(spark, sf0001, "receipt_lines")
+    mark = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    table = _table(spark)
+    receipts.load_receipts(table, lines.where(F.col("created") <= F.lit(mark)), "append")
+    receipts.reload_late_days(table, lines, mark)
+    full = _table(spark)
+    receipts.load_receipts(full, lines, "append")
+    got = sorted(map(tuple, table.read().collect()), key=str)
+    assert got == sorted(map(tuple, full.read().collect()), key=str)
+    receipts.reload_late_days(table, lines, mark)
+    assert sorted(map(tuple, table.read().collect()), key=str) == got
