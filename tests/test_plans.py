@@ -34,3 +34,11 @@ def test_winner_selection_prunes_unused_columns(spark, sf0001):
 
     plan = plan_of(cases_close_from_checks(spark, sf0001))
     assert "remark" not in plan and "auditor" not in plan
+
+
+def test_column_store_writes_range_partition_on_month_and_keys(spark, sf0001):
+    from tablesync.sinks.columnar import monthly_layout
+
+    lines = read_feed(spark, sf0001, "stock_cases")
+    plan = plan_of(monthly_layout(lines, "start_date", ["shop_id", "plu", "case_id"]))
+    assert "rangepartitioning(month" in plan and "shop_id" in plan
