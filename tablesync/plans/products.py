@@ -352,3 +352,23 @@ WHERE s.plu IS NULL OR t.plu IS NULL
    OR s.barcode IS DISTINCT FROM t.barcode OR s.is_weighted IS DISTINCT FROM t.is_weighted
    OR s.updated_at IS DISTINCT FROM t.updated_at
 """
+
+REPLAYED_PRODUCTS_SQL = """
+WITH f AS (SELECT *, coalesce(CAST(CAST(changed_at AS DATE) - DATE '1970-01-01' AS BIGINT), 2147483647) AS d
+           FROM product_feed WHERE plu IS NOT NULL),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY plu, d ORDER BY seq DESC, feed_id DESC) AS rn FROM f)
+      WHERE rn = 1),
+l AS (SELECT plu, max(d) AS last_d, count(*) FILTER (WHERE op = 'D') AS deletes FROM r GROUP BY plu),
+w AS (SELECT r.*, (l.deletes - CASE WHEN r.op = 'D' THEN 1 ELSE 0 END) > 0 AS deleted_before
+      FROM r JOIN l ON r.plu = l.plu AND r.d = l.last_d)
+SELECT coalesce(p.plu, w.plu) AS plu,
+       CASE WHEN w.plu IS NULL THEN p.product_name ELSE w.product_name END AS product_name,
+       CASE WHEN w.plu IS NULL THEN p.category ELSE w.category END AS category,
+       CASE WHEN w.plu IS NOT NULL AND w.deleted_before THEN NULL ELSE p.unit END AS unit,
+       CASE WHEN w.plu IS NULL THEN p.list_price ELSE w.list_price END AS list_price,
+       CASE WHEN w.plu IS NOT NULL AND w.deleted_before THEN NULL ELSE p.barcode END AS barcode,
+       CASE WHEN w.plu IS NULL THEN p.is_weighted ELSE w.is_weighted END AS is_weighted,
+       CASE WHEN w.plu IS NULL THEN p.updated_at ELSE w.changed_at END AS updated_at
+FROM products p FULL OUTER JOIN w ON p.plu = w.plu
+WHERE w.plu IS NULL OR w.op <> 'D'
+"""

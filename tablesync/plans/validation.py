@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.literals import render_inserts
 from tablesync.functions.time import MICROS_PER_HOUR, utc_date
 from tablesync.operators import prepare
-from tablesync.tables import RETAIL_TABLES, read_feed, table_path
+from tablesync.tables import RETAIL_TABLES, SCHEMAS_DDL, read_feed, table_path
 
 #: Target columns of the till-line export used to demonstrate column matching.
 TILL_EXPORT_COLUMNS = ["LINE_ID", "shop_id", "plu", "check_date_time", "quantity", "price", "discount"]
@@ -186,3 +186,53 @@ SELECT check_id,
   || ')' AS statement
 FROM shelf_checks
 """
+
+
+def _null_report_sql() -> str:
+    """One SELECT per feed column, from the declared schemas."""
+    parts = []
+    for table, ddl in SCHEMAS_DDL.items():
+        for col in ddl.split(", "):
+            name, type_name = col.split(" ", 1)
+            dtype = {"INT": "int", "STRING": "string"}.get(type_name, type_name.lower())
+            nan = f"count(*) FILTER (WHERE isnan({name}))" if type_name == "DOUBLE" else "0"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{dtype}' AS data_type, "
+                f"count(*) AS row_count, count(*) FILTER (WHERE {name} IS NULL) AS null_count, "
+                f"{nan} AS nan_count FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_REPORT_SQL = _null_report_sql()
+
+_FEEDS_IN = ", ".join(f"'{t}'" for t in RETAIL_TABLES)
+
+TABLE_DEFINITIONS_SQL = f"""
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE WHEN data_type IN ('VARCHAR', 'BLOB') THEN 'String'
+            WHEN data_type = 'BOOLEAN' THEN 'UInt8'
+            WHEN data_type = 'TINYINT' THEN 'Int8'
+            WHEN data_type = 'SMALLINT' THEN 'Int16'
+            WHEN data_type = 'INTEGER' THEN 'Int32'
+            WHEN data_type = 'BIGINT' THEN 'Int64'
+            WHEN data_type = 'FLOAT' THEN 'Float32'
+            WHEN data_type = 'DOUBLE' OR data_type LIKE 'DECIMAL%' THEN 'Float64'
+            WHEN data_type = 'DATE' THEN 'Date'
+            WHEN data_type LIKE 'TIMESTAMP%' THEN 'DateTime' END AS store_type,
+       true AS is_sort_key
+FROM information_schema.columns WHERE table_name IN ({_FEEDS_IN})
+"""
+
+_SPARK_TYPE_OF = """CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+            ELSE lower(replace(data_type, ' ', '')) END"""
+
+SCHEMA_COMPARISON_SQL = f"""
+WITH s AS (SELECT lower(column_name) AS c, {_SPARK_TYPE_OF} AS t FROM information_schema.columns WHERE table_name = 'product_feed'),
+g AS (SELECT lower(column_name) AS c, {_SPARK_TYPE_OF} AS t FROM information_schema.columns WHERE table_name = 'products')
+SELECT coalesce(s.c, g.c) AS column_name,
+       CASE WHEN s.c IS NOT NULL AND g.c IS NOT NULL THEN 'both' WHEN s.c IS NOT NULL THEN 'source_only' ELSE 'target_only' END AS status,
+       s.t AS source_type, g.t AS target_type,
+       CASE WHEN s.c IS NOT NULL AND g.c IS NOT NULL THEN s.t = g.t END AS same_type
+FROM s FULL OUTER JOIN g ON s.c = g.c
+"""
