@@ -16,7 +16,18 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    LessThan,
+    LessThanOrEqual,
+)
 
 # Readers run in Python workers, which may not have this package installed:
 # ship this module's code with the task instead.
@@ -66,19 +77,23 @@ class DbApiReader(DataSourceReader):
         bounds = [None] + cuts + [None]
         return [_Range(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
 
+    def _pushed(self) -> tuple[list[str], list]:
+        return [], []
+
     def read(self, partition: _Range):
         table = self.options["table"]
         column = self.options.get("partitioncolumn")
         cols = ", ".join(f'"{f.name}"' for f in self.schema.fields)
-        sql, params = f"SELECT {cols} FROM {table}", []
+        conds, params = self._pushed()
+        sql = f"SELECT {cols} FROM {table}"
         if column and (partition.low is not None or partition.high is not None):
-            conds = []
             if partition.low is not None:
                 conds.append(f'"{column}" >= ?')
                 params.append(partition.low)
             if partition.high is not None:
                 conds.append(f'("{column}" < ? OR "{column}" IS NULL)' if partition.low is None else f'"{column}" < ?')
                 params.append(partition.high)
+        if conds:
             sql += " WHERE " + " AND ".join(conds)
         conn = self._connect()
         try:
@@ -95,6 +110,44 @@ class DbApiReader(DataSourceReader):
             conn.close()
 
 
+_COMPARISONS = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
+
+
+def _bind(value):
+    if isinstance(value, dt.datetime):
+        value = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+        return value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return value
+
+
+class FilteringDbApiReader(DbApiReader):
+    """A reader that lets the database evaluate simple comparisons on top-level columns."""
+
+    def __init__(self, options, schema: T.StructType):
+        super().__init__(options, schema)
+        self.conditions: list[str] = []
+        self.values: list = []
+
+    def pushFilters(self, filters):
+        for f in filters:
+            if len(f.attribute) != 1:
+                yield f
+            elif type(f) in _COMPARISONS and isinstance(f.value, (int, float, str, dt.date)) and not isinstance(f.value, bool):
+                self.conditions.append(f'"{f.attribute[0]}" {_COMPARISONS[type(f)]} ?')
+                self.values.append(_bind(f.value))
+            elif isinstance(f, IsNull):
+                self.conditions.append(f'"{f.attribute[0]}" IS NULL')
+            elif isinstance(f, IsNotNull):
+                self.conditions.append(f'"{f.attribute[0]}" IS NOT NULL')
+            else:
+                yield f
+
+    def _pushed(self) -> tuple[list[str], list]:
+        return list(self.conditions), list(self.values)
+
+
 class DbApiDataSource(DataSource):
     """``spark.read.format("tablesync_dbapi")`` with options module, database, table and optional ranges."""
 
@@ -106,6 +159,8 @@ class DbApiDataSource(DataSource):
         raise ValueError("pass the table's schema with .schema(...)")
 
     def reader(self, schema: T.StructType):
+        if str(self.options.get("pushfilters", "false")).lower() == "true":
+            return FilteringDbApiReader(self.options, schema)
         return DbApiReader(self.options, schema)
 
 
@@ -120,9 +175,18 @@ def read_dbapi(
     upper_bound: int | None = None,
     num_partitions: int = 1,
 ) -> DataFrame:
-    """Read ``table`` through the DB-API ``module`` in ``num_partitions`` key ranges."""
+    """Read ``table`` through the DB-API ``module`` in ``num_partitions`` key ranges.
+
+    When the session allows filter pushdown for Python data sources
+    (``spark.sql.python.filterPushdown.enabled``), simple comparisons in later
+    filters are evaluated by the database; otherwise Spark filters the rows.
+    """
     spark.dataSource.register(DbApiDataSource)
-    reader = spark.read.format(SOURCE_NAME).schema(schema).option("module", module).option("database", database).option("table", table)
+    pushdown = spark.conf.get("spark.sql.python.filterPushdown.enabled", "false").lower() == "true"
+    reader = (
+        spark.read.format(SOURCE_NAME).schema(schema).option("module", module).option("database", database)
+        .option("table", table).option("pushFilters", str(pushdown).lower())
+    )
     if partition_column:
         reader = (
             reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))

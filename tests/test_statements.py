@@ -61,3 +61,17 @@ def test_parallel_read_gets_every_row_once(spark, db_path):
     execute_rows(df, functools.partial(sqlite3.connect, db_path, timeout=60.0), "INSERT INTO T (id, s, n) VALUES ({id}, {s}, {n})", adapt=plain_value)
     back = read_dbapi(spark, "sqlite3", db_path, "T", df.schema, "id", 0, 300, 4)
     assert sorted(r.id for r in back.collect()) == list(range(-5, 500))
+
+
+def test_filters_evaluated_by_the_database_when_pushdown_is_on(spark, db_path):
+    df = spark.range(0, 300).selectExpr("id", "CAST(id % 7 AS STRING) AS s", "CAST(id AS DOUBLE) AS n")
+    execute_rows(df, functools.partial(sqlite3.connect, db_path, timeout=60.0), "INSERT INTO T (id, s, n) VALUES ({id}, {s}, {n})")
+    expected = sorted(r.id for r in df.where("id >= 100 AND s = '3'").collect())
+    plain = read_dbapi(spark, "sqlite3", db_path, "T", df.schema, "id", 0, 300, 3).where("id >= 100 AND s = '3'")
+    assert sorted(r.id for r in plain.collect()) == expected
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        pushed = read_dbapi(spark, "sqlite3", db_path, "T", df.schema, "id", 0, 300, 3).where("id >= 100 AND s = '3'")
+        assert sorted(r.id for r in pushed.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
