@@ -37,9 +37,9 @@ def as_receipt_rows(lines: DataFrame) -> DataFrame:
     return with_date.select(*STORE_COLUMNS)
 
 
-def load_receipts(table: ColumnarTable, lines: DataFrame, mode: str = "append") -> None:
+def load_receipts(table: ColumnarTable, lines: DataFrame, mode: str = "append", check: DataFrame | None = None) -> None:
     """Validate, prepare and load till lines under ``mode`` (copies are kept)."""
-    table.load(as_receipt_rows(lines), mode)
+    table.load(as_receipt_rows(lines), mode, None if check is None else as_receipt_rows(check))
 
 
 # ---------------------------------------------------------------- clean load and quarantine
@@ -80,7 +80,10 @@ def quarantined_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 def clean_load(table: ColumnarTable, lines: DataFrame, products: DataFrame, quarantine_path: str) -> None:
     """Load usable lines once per line id and write the rest to a quarantine table beside it."""
     quarantined_lines(lines, products).write.mode("append").parquet(quarantine_path)
-    load_receipts(table, usable_lines(lines, products), "append")
+    # Copies are identical, so the usable lines before deduplication hold the same
+    # NULL dates: validating them skips the deduplication shuffle.
+    usable = classify_lines(lines, products).where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON)
+    load_receipts(table, usable_lines(lines, products), "append", check=usable)
 
 
 # ---------------------------------------------------------------- reloads and resumable loads

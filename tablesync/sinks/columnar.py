@@ -144,17 +144,19 @@ class ColumnarTable:
 
     # ------------------------------------------------------------ loads
 
-    def load(self, df: DataFrame, mode: str = "append") -> None:
+    def load(self, df: DataFrame, mode: str = "append", check: DataFrame | None = None) -> None:
         """Validate, prepare and write ``df`` under a table-lifecycle mode.
 
         ``append`` adds rows, creating a missing table; ``create`` refuses an
         existing table; ``recreate`` stages the prepared rows and only then
-        replaces the whole table, definition included.
+        replaces the whole table, definition included.  ``check`` may name a
+        cheaper frame with the same NULL dates (e.g. the rows before removing
+        identical copies) for the validation pass.
         """
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
         self._check_partition_column(df)
-        require_no_temporal_nulls(df)
+        require_no_temporal_nulls(df if check is None else check)
         if mode == "create" and self.exists():
             raise TableExistsError(f"table {self.path} already exists")
         prepared = self.prepare(df, validate=False)
