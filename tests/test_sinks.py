@@ -180,3 +180,22 @@ def test_late_day_reload_equals_a_full_load(spark, sf0001):
     assert got == sorted(map(tuple, full.read().collect()), key=str)
     receipts.reload_late_days(table, lines, mark)
     assert sorted(map(tuple, table.read().collect()), key=str) == got
+
+
+def test_failed_staged_change_leaves_target_and_drops_staging(spark):
+    from tablesync.sinks.jdbc import apply_staged, merge_update_sql
+
+    db = derby()
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING"), db, "T7", "create")
+    changes = spark.createDataFrame([(1, "x")], "k BIGINT, v STRING")
+    seen = []
+
+    def statements(stg):
+        seen.append(stg)
+        # The second statement fails, after the first has already updated a row.
+        return [merge_update_sql(db, "T7", stg, ["k"], {"v": 's."v"'}), "UPDATE NO_SUCH_TABLE SET x = 1"]
+
+    with pytest.raises(Exception):
+        apply_staged(changes, db, statements, index_keys=["k"])
+    assert rows(spark, db, "T7") == [(1, "a"), (2, "b")]
+    assert seen and not db.exists(spark, seen[0])
