@@ -8,6 +8,7 @@ from tablesync.session import scratch_path
 from tablesync.tables import read_feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 SKIP = {"case_duration_model", "stockout_risk_model"}  # trained eagerly; checked by their own tests
 
 
@@ -16,9 +17,10 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SKIP))
-def test_no_python_in_job_plans(spark, sf0001, name):
+def test_no_python_or_pairwise_joins_in_job_plans(spark, sf0001, name):
     plan = plan_of(JOBS[name](spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PAIRWISE_NODES), plan
 
 
 def test_column_store_read_prunes_months_and_pushes_dates(spark, sf0001):
