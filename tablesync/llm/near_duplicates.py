@@ -7,8 +7,7 @@ link is confirmed on the full sets.
 
 Work never grows with the pairs of a group. Documents with equal sets form one class, of which only
 the first goes on. Within a band's bucket all are first compared with one member only. What those
-links leave apart is compared in blocks, and only pairs that the signatures allow to be linked leave
-a task.
+links leave apart is compared in blocks of bounded size, and only links leave a task.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ BANDS, BAND_WIDTH = 48, 7
 PERMUTATIONS = BANDS * BAND_WIDTH // 2
 #: Estimates from this many values stray by 0.022 at 0.8; pairs are ruled out only 0.1 below the threshold.
 MARGIN = 0.1
-#: Members of a bucket compared at once.
-BLOCK = 2048
+#: Members of a bucket compared with as many others at once.
+BLOCK = 512
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
@@ -117,12 +116,10 @@ def may_link(left: pa.Array, right: pa.Array, at_least: pa.Array) -> pa.Array:
     return pa.array(agreement(a, b) >= at_least.to_numpy(zero_copy_only=False))
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame, shingle_size: int, threshold_pct: int, work: str) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
-    spark = pairs.sparkSession
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def list_shingles(docs: DataFrame, wanted: DataFrame, shingle_size: int) -> DataFrame:
+    """``doc_id`` and full shingle set of the documents whose ids are in ``wanted``."""
 
-    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(shingle_sets(batch.column(1), shingle_size))
             yield pa.RecordBatch.from_pydict({
@@ -130,20 +127,23 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, shingle_size: int, threshol
                 "shingles": pa.array([s.tobytes() for _, s in found], pa.binary()),
             })
 
-    path = f"{work}/sets"
-    docs.join(involved, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
-        list_sets, "doc_id long, shingles binary"
-    ).write.parquet(path)
-    sets = spark.read.parquet(path)
+    return docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(
+        listed, "doc_id long, shingles binary"
+    )
+
+
+def are_linked(a: bytes, b: bytes, threshold_pct: int) -> bool:
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= threshold_pct * (len(a) + len(b) - both)
 
-    @F.arrow_udf("boolean")
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
+
+    @F.arrow_udf(BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right, strict=True):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= threshold_pct * (len(a) + len(b) - both))
-        return pa.array(out)
+        return pa.array([are_linked(a.as_py(), b.as_py(), threshold_pct) for a, b in zip(left, right, strict=True)])
 
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a")
@@ -184,11 +184,12 @@ def smallest_reachable(links: DataFrame, work: str) -> DataFrame:
 
 
 def compare_blocks(members: DataFrame, threshold_pct: int) -> DataFrame:
-    """Pairs of ``members`` of a bucket that lie in different components and may be linked.
+    """Links between ``members`` of a bucket that lie in different components.
 
-    ``members`` has ``bucket``, ``n_members``, ``doc_id``, ``component``, ``bands`` and ``sketch``. A large
-    bucket is cut into blocks and each pair of blocks compared in its own group. A pair that shares
-    several buckets is reported by the first.
+    ``members`` has ``bucket``, ``n_members``, ``doc_id``, ``component``, ``bands``, ``sketch`` and
+    ``shingles``. A large bucket is cut into blocks and each pair of blocks compared in its own
+    group. Sketches rule out most pairs, full sets decide. A pair that shares several buckets is
+    compared in the first.
     """
     blocks = F.ceil(F.col("n_members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
@@ -196,7 +197,7 @@ def compare_blocks(members: DataFrame, threshold_pct: int) -> DataFrame:
     dealt = (
         members.withColumns({"blocks": blocks, "own": own}).withColumn("other", other)
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-        .select("bucket", "i", "j", "own", "doc_id", "component", "bands", "sketch")
+        .select("bucket", "i", "j", "own", "doc_id", "component", "bands", "sketch", "shingles")
     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -206,6 +207,7 @@ def compare_blocks(members: DataFrame, threshold_pct: int) -> DataFrame:
         bucket = group.column("bucket")[0].as_py()
         bands = np.array(group.column("bands").to_pylist(), np.int64).reshape(len(ids), -1)
         sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        sets = group.column("shingles").to_pylist()
         a, b = [], []
         for row in range(len(ids)):
             apart = components != components[row]
@@ -214,9 +216,10 @@ def compare_blocks(members: DataFrame, threshold_pct: int) -> DataFrame:
             near = near[agreement(sketches[near], sketches[row]) >= threshold_pct / 100 - MARGIN]
             shared = bands[near] == bands[row]
             near = near[bands[row][shared.argmax(axis=1)] == bucket]
-            a.append(np.full(len(near), ids[row]))
-            b.append(ids[near])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            linked = [other for other in near if are_linked(sets[row], sets[other], threshold_pct)]
+            a += [ids[row]] * len(linked)
+            b += ids[linked].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -254,9 +257,9 @@ def group_documents(docs: DataFrame, shingle_size: int = 5, threshold_pct: int =
         .where(may_link("a_sketch", "b_sketch", least)).select("a", "b")
     )
     pairs.write.parquet(f"{work}/first-pairs")
-    confirm_links(spark.read.parquet(f"{work}/first-pairs"), texts, shingle_size, threshold_pct, f"{work}/first").write.parquet(
-        f"{work}/first-links"
-    )
+    pairs = spark.read.parquet(f"{work}/first-pairs")
+    list_shingles(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_size).write.parquet(f"{work}/first-sets")
+    confirm_links(pairs, spark.read.parquet(f"{work}/first-sets"), threshold_pct).write.parquet(f"{work}/first-links")
     links = spark.read.parquet(f"{work}/first-links")
     joined = smallest_reachable(links, f"{work}/first")
 
@@ -264,12 +267,13 @@ def group_documents(docs: DataFrame, shingle_size: int = 5, threshold_pct: int =
     members = buckets.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b AND bucket IS NOT NULL")
     # A bucket of two was compared in full.
-    open_members = members.where("n_members > 2").join(split.select("bucket"), "bucket").join(
-        signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"]), "doc_id"
+    members.where("n_members > 2").join(split.select("bucket"), "bucket").write.parquet(f"{work}/open-buckets")
+    open_members = spark.read.parquet(f"{work}/open-buckets")
+    list_shingles(texts, open_members, shingle_size).write.parquet(f"{work}/open-sets")
+    compared = open_members.join(signed.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"]), "doc_id").join(
+        spark.read.parquet(f"{work}/open-sets").dropDuplicates(["doc_id"]), "doc_id"
     )
-    compare_blocks(open_members, threshold_pct).write.parquet(f"{work}/other-pairs")
-    others = confirm_links(spark.read.parquet(f"{work}/other-pairs"), texts, shingle_size, threshold_pct, f"{work}/other")
-    others.write.parquet(f"{work}/other-links")
+    compare_blocks(compared, threshold_pct).write.parquet(f"{work}/other-links")
     components = smallest_reachable(links.unionByName(spark.read.parquet(f"{work}/other-links")), f"{work}/other")
 
     known = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
