@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.word_hashes import RunHashes, hash_words
 from tablesync.llm.workers import ship_package
-from tablesync.session import scratch_path
+from tablesync.session import remove_own_path, scratch_path
 
 WINDOW, GRAM = 50, 16
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -82,6 +82,17 @@ def index_blocks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return docs.mapInArrow(parse, "doc_id long, text_key long, piece long, block long, start int, n int")
 
 
+def store_shared_blocks(spark: SparkSession, blocks: DataFrame) -> DataFrame:
+    """The blocks whose piece occurs in several documents; all others have nothing that is repeated."""
+    path = scratch_path(spark, "passage-blocks")
+    blocks.write.parquet(f"{path}/all")
+    stored = spark.read.parquet(f"{path}/all")
+    shared = stored.groupBy("piece").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    stored.join(shared.where("first_id < last_id").select("piece"), "piece").write.parquet(f"{path}/shared")
+    remove_own_path(spark, f"{path}/all")
+    return spark.read.parquet(f"{path}/shared")
+
+
 def list_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Hash of every run that starts in the listed ``blocks`` (start and number) of each document."""
 
@@ -132,9 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
-    path = scratch_path(spark, "passage-blocks")
-    index_blocks(texts, window).write.parquet(path)
-    repeats = repeated_runs(texts, spark.read.parquet(path), window)
+    repeats = repeated_runs(texts, store_shared_blocks(spark, index_blocks(texts, window)), window)
     spans = repeats.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
 
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
