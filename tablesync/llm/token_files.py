@@ -27,7 +27,7 @@ from tablesync.session import scratch_path
 #: Raw ids in one shard, unless a single document has more.
 SHARD_BYTES = 8 << 20
 #: Words whose ids a worker remembers; when there are more it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 SHARD_SCHEMA = (
     "shard string, part int, n_ids long, first_key long, last_key long, keys binary, offsets binary, "
@@ -135,8 +135,18 @@ class Shard:
         return None if place < 0 else np.frombuffer(self.ids_at(place), "<u4")
 
 
+def plain_form(word: str) -> tuple[str, str]:
+    """The lower-case word and the comma or full stop after it, for words of Latin letters; else the word as it is."""
+    if word.isascii():
+        if word.isalpha():
+            return word.lower(), ""
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return word[:-1].lower(), word[-1]
+    return word, ""
+
+
 class WordEncoder:
-    """Ids of texts for tokenizers that treat text between spaces separately.
+    """Ids of texts for tokenizers that ignore case and treat words and signs between spaces separately.
 
     The tokenizer encodes each different word once; its ids are then looked up. Texts are cut at
     spaces and line feeds only, where no token of such a tokenizer can reach across.
@@ -156,8 +166,11 @@ class WordEncoder:
             if len(self._known) + len(new) > REMEMBERED_WORDS:
                 self._known.clear()
                 new = list(set(words))
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+            forms = list(map(plain_form, new))
+            plain = list({part for form in forms for part in form}.difference(self._known))
+            encoded = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, encoded, strict=True))
+            self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in zip(new, forms, strict=True))
         return b"".join(map(self._known.__getitem__, words))
 
 
