@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync.session import scratch_path
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -88,7 +90,10 @@ def mix_sources(
     repeated in full count as further documents of the same place in the queue. ``slots`` ranges
     per source bound what one task sorts; raise it with the number of documents.
     """
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "document-sizes")
+    docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).write.parquet(path)
+    sized = spark.read.parquet(path)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     # 53 bits of the hash, as a place from 0 to 1 that a double holds exactly.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
