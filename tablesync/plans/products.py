@@ -171,39 +171,47 @@ def replay_days(
 ) -> DataFrame:
     """Nightly replay with a durable record: apply pending days of the feed, at most ``max_days`` per run.
 
-    Each run applies its days as one change (one new master version under
-    ``state_dir``) and then records the last finished day with that version.
-    A restarted run reads the record and continues with the next day; the
-    round of rows without ``changed_at`` runs after every dated day.
-    Returns the master after this run.
+    Each run applies its days as one change (one new master version under ``state_dir``) and then
+    records the last finished day with that version. A restarted run reads the record and
+    continues with the next day. Changes without ``changed_at`` belong to no day: they run after the
+    last pending day, and those already applied are kept by ``feed_id`` with the version. Returns
+    the master after this run.
     """
-    progress_path = f"{state_dir.rstrip('/')}/progress"
-    last_day, current = None, master
+    state = state_dir.rstrip("/")
+    progress_path = f"{state}/progress"
     try:
-        done = spark.read.parquet(progress_path).orderBy(F.desc("round_day")).first()
+        done = spark.read.parquet(progress_path).orderBy(F.desc("run")).first()
     except Exception as exc:  # nothing recorded yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         done = None
+    keyed = feed.where(F.col("plu").isNotNull())
+    day = F.unix_date(utc_date("changed_at"))
+    dated, undated = keyed.where(F.col("changed_at").isNotNull()), keyed.where(F.col("changed_at").isNull())
+    current, last_day, applied = master, None, None
     if done is not None:
         last_day = done["round_day"]
-        current = spark.read.schema(master.schema).parquet(done["version"])
-    day = F.coalesce(F.unix_date(utc_date("changed_at")), F.lit(NULL_DAY))
-    pending = feed.where(F.col("plu").isNotNull())
+        current = spark.read.schema(master.schema).parquet(f"{done['version']}/master")
+        applied = spark.read.schema("feed_id LONG").parquet(f"{done['version']}/undated")
+        undated = undated.join(applied, "feed_id", "left_anti")
     if last_day is not None:
-        pending = pending.where(day > F.lit(last_day))
-    if max_days is None:
-        through = pending.agg(F.max(day)).first()[0]
-    else:
-        days = sorted(r[0] for r in pending.select(day.alias("d")).distinct().collect())[:max_days]
-        through = days[-1] if days else None
-    if through is None:
+        dated = dated.where(day > F.lit(last_day))
+    through, final = dated.agg(F.max(day)).first()[0], True
+    if max_days is not None:
+        days = sorted(r[0] for r in dated.select(day.alias("d")).distinct().collect())
+        through, final = (days[:max_days] or [None])[-1], len(days) <= max_days
+    chunk = dated.where(day <= F.lit(through)) if through is not None else dated.limit(0)
+    if final:
+        chunk = chunk.unionByName(undated)
+    if through is None and chunk.isEmpty():
         return current
-    chunk = pending.where(day <= F.lit(through))
-    version = f"{state_dir.rstrip('/')}/version_{through}_{uuid.uuid4().hex[:8]}"
-    replay_rounds(current, chunk).write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(through, version)], "round_day INT, version STRING").write.mode("append").parquet(progress_path)
-    return spark.read.schema(master.schema).parquet(version)
+    version = f"{state}/version-{uuid.uuid4().hex[:12]}"
+    replay_rounds(current, chunk).write.parquet(f"{version}/master")
+    now_applied = chunk.where(F.col("changed_at").isNull()).select("feed_id")
+    (now_applied if applied is None else now_applied.unionByName(applied)).write.parquet(f"{version}/undated")
+    record = [((done["run"] if done else 0) + 1, through if through is not None else last_day, version)]
+    spark.createDataFrame(record, "run INT, round_day INT, version STRING").write.mode("append").parquet(progress_path)
+    return spark.read.schema(master.schema).parquet(f"{version}/master")
 
 
 def script_statements(feed: DataFrame, table: str = "products") -> DataFrame:

@@ -68,7 +68,7 @@ def classify_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 def usable_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Usable lines, once per line id (filtered before deduplicating)."""
     ok = classify_lines(lines, products).where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON)
-    return dedupe_rows(ok, copy_key=["line_id"])
+    return dedupe_rows(ok)
 
 
 def quarantined_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,17 +78,26 @@ def quarantined_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def clean_load(table: ColumnarTable, lines: DataFrame, products: DataFrame, quarantine_path: str) -> None:
-    """Load usable lines once per line id and write the rest to a quarantine table beside it."""
-    quarantined_lines(lines, products).write.mode("append").parquet(quarantine_path)
+    """Load usable lines once per line id and write the rest to a quarantine table beside it.
+
+    Nothing is written when the lines are refused, and the quarantine of an earlier load is replaced.
+    """
     # Copies are identical, so the usable lines before deduplication hold the same
     # NULL dates: validating them skips the deduplication shuffle.
     usable = classify_lines(lines, products).where(F.col(QUARANTINE_REASON).isNull()).drop(QUARANTINE_REASON)
     load_receipts(table, usable_lines(lines, products), "append", check=usable)
+    quarantined_lines(lines, products).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(quarantine_path)
 
 
 # ---------------------------------------------------------------- reloads and resumable loads
 
 
+def sold_between(lines: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """Lines sold from ``first`` to before ``end`` (UTC days), as a range that the file scan can use to skip data."""
+    low, high = (F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)) for d in (first, end))
+    return lines.where((F.col("check_date_time") >= low) & (F.col("check_date_time") < high))
+
+
 def reload_day(table: ColumnarTable, lines: DataFrame, day: dt.date | str) -> None:
     """Replace the rows of one sale day with freshly prepared rows from the feed.
 
@@ -96,13 +105,14 @@ def reload_day(table: ColumnarTable, lines: DataFrame, day: dt.date | str) -> No
     its month is then rebuilt (other days of the month as stored, plus the
     new day) and swapped in as a unit, so a rerun gives the same table.
     """
-    day_lit = F.lit(str(day)).cast("date")
-    fresh = as_receipt_rows(lines).where(F.col(DATE_COLUMN) == day_lit)
+    day = dt.date.fromisoformat(str(day))
+    day_lit = F.lit(day)
+    fresh = as_receipt_rows(sold_between(lines, day, day + dt.timedelta(days=1)))
     require_no_temporal_nulls(fresh)
     prepared = table.prepare(fresh, validate=False).withColumn(table.month_column, month_text(day_lit, table.month_format))
-    month = month_text(day_lit, table.month_format)
+    month = table.month_of(day)
     kept = table.read(with_month=True).where((F.col(table.month_column) == month) & (F.col(DATE_COLUMN) != day_lit))
-    table.replace_months(kept.unionByName(prepared))
+    table.replace_months(kept.unionByName(prepared), [month])
 
 
 def reload_late_days(table: ColumnarTable, lines: DataFrame, since) -> None:
@@ -113,10 +123,12 @@ def reload_late_days(table: ColumnarTable, lines: DataFrame, since) -> None:
     touched days, and all those months are replaced in one job, each month as
     a unit.  Rerunning with the same mark gives the same table.
     """
-    rows = as_receipt_rows(lines)
     late = lines.where(F.col("created") > F.lit(since).cast("timestamp"))
     days = late.select(utc_date("check_date_time").alias(DATE_COLUMN)).distinct()
-    fresh = rows.join(days, DATE_COLUMN, "left_semi")
+    first, last = days.agg(F.min(DATE_COLUMN), F.max(DATE_COLUMN)).first()
+    if first is None:
+        return
+    fresh = as_receipt_rows(sold_between(lines, first, last + dt.timedelta(days=1))).join(days, DATE_COLUMN, "left_semi")
     require_no_temporal_nulls(fresh)
     month = month_text(F.col(DATE_COLUMN), table.month_format)
     prepared = table.prepare(fresh, validate=False).withColumn(table.month_column, month)
@@ -160,7 +172,8 @@ def load_by_month(
             continue
         if max_months is not None and len(loaded) >= max_months:
             break
-        part = rows.where(month == F.lit(m))
+        first = dt.datetime.strptime(m, "%Y%m").date()
+        part = as_receipt_rows(sold_between(lines, first, (first + dt.timedelta(days=31)).replace(day=1)))
         prepared = table.prepare(part, validate=False).withColumn(table.month_column, F.lit(m))
         table.replace_months(prepared)
         spark.createDataFrame([(m,)], "month STRING").write.mode("append").parquet(progress_path)

@@ -270,7 +270,7 @@ class IncrementalSync:
         )
 
     def run_round(self, source: DataFrame, cutoff: dt.datetime, previous: dt.datetime | None) -> int:
-        """Copy rows with ``previous < column <= cutoff`` and store ``cutoff`` as the mark."""
+        """Copy rows with ``previous < column <= cutoff`` and store ``cutoff`` as the mark, unless a later one is stored."""
         spark = source.sparkSession
         self._ensure_mark_table(spark)
         c = F.col(self.column)
@@ -288,11 +288,13 @@ class IncrementalSync:
         repeated = mark is not None and (previous is None or previous < dt.datetime.fromisoformat(str(mark)))
         clear = [f"DELETE FROM {self.table} WHERE {window_sql}"] if repeated else []
 
+        stored = max(cutoff, dt.datetime.fromisoformat(str(mark))) if mark is not None else cutoff
+
         def statements(stg: str) -> list[str]:
             return clear + [
                 f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {stg}",
                 f"DELETE FROM {self.mark_table} WHERE {q('table_name')} = '{self.table}'",
-                f"INSERT INTO {self.mark_table} ({q('table_name')}, {q('mark')}) VALUES ('{self.table}', {timestamp_literal(cutoff)})",
+                f"INSERT INTO {self.mark_table} ({q('table_name')}, {q('mark')}) VALUES ('{self.table}', {timestamp_literal(stored)})",
             ]
 
         return apply_staged(rows, self.db, statements, nan_safe=True)
@@ -339,6 +341,7 @@ class IncrementalSync:
             for prev, cut in rounds:
                 lower = "" if prev is None else f"{q(self.column)} > {timestamp_literal(prev)} AND "
                 self.db.execute(spark, [
+                    f"DELETE FROM {self.table} WHERE {lower}{q(self.column)} <= {timestamp_literal(cut)}",
                     f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {name} "
                     f"WHERE {lower}{q(self.column)} <= {timestamp_literal(cut)}",
                     f"DELETE FROM {self.mark_table} WHERE {q('table_name')} = '{self.table}'",

@@ -32,8 +32,8 @@ def dedupe_any(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Till lines without re-delivered copies (the feed promises equal line ids are copies)."""
-    return prepare.dedupe_rows(read_feed(spark, base_dir, "receipt_lines"), copy_key=["line_id"])
+    """Till lines without re-delivered copies."""
+    return prepare.dedupe_rows(read_feed(spark, base_dir, "receipt_lines"))
 
 
 def null_temporal_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +127,13 @@ def approx_distinct_plu_per_shop(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently; same seed and input, same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a file table with probability ``fraction``.
+
+    The choice hangs on the seed, the row's file and its place there, so the same files give the
+    same sample however Spark splits them.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 def sample_rows_check(spark: SparkSession, base_dir: str) -> DataFrame:

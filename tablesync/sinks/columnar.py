@@ -7,13 +7,16 @@ order inside each month makes Parquet's min/max statistics skip row groups.
 Loads validate first (an unknown mode, a partition column that is not a DATE
 or a NULL date or timestamp raise before anything is touched), fill NULLs
 with type defaults (the store has no nullable columns) and cast to store
-types.  Month replacement goes through a staged copy and Spark's dynamic
-partition overwrite, so each month is replaced as a unit and a rerun
-replaces rather than doubles.
+types.  Month replacement goes through a recorded, staged copy and Spark's
+dynamic partition overwrite: a stop in the middle is made good by the next
+read or write of the table, and a rerun replaces rather than doubles.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +31,7 @@ from tablesync.operators.prepare import (
     quoted,
     require_no_temporal_nulls,
 )
-from tablesync.session import hadoop_fs, path_exists, remove_own_path, scratch_path
+from tablesync.session import hadoop_fs, path_exists, remove_own_path
 
 MODES = ("append", "recreate", "create")
 
@@ -101,6 +104,7 @@ class ColumnarTable:
         A date range filters ``date_column`` (pushed into the Parquet scan) and
         the month folders (partition pruning), so only matching months are read.
         """
+        self.finish_swaps()
         df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         d = F.col(self.date_column)
         if date_from is not None:
@@ -157,17 +161,13 @@ class ColumnarTable:
             raise ValueError(f"unknown mode {mode!r}; expected one of {MODES}")
         self._check_partition_column(df)
         require_no_temporal_nulls(df if check is None else check)
+        self.finish_swaps()
         if mode == "create" and self.exists():
             raise TableExistsError(f"table {self.path} already exists")
         prepared = self.prepare(df, validate=False)
         if mode == "recreate":
-            staged_path = scratch_path(self.spark, "stage")
-            prepared.write.parquet(staged_path)
-            staged = self.spark.read.parquet(staged_path)
-            self.laid_out(staged).write.partitionBy(self.month_column).mode("overwrite").option(
-                "partitionOverwriteMode", "static"
-            ).parquet(self.path)
-            remove_own_path(self.spark, staged_path)
+            with_month = monthly_layout(prepared, self.date_column, self._sort_keys(prepared), self.month_column, self.month_format)
+            self._swap(with_month, whole=True)
             return
         if self.exists():
             # Like any append, keep only the columns the table already has.
@@ -175,26 +175,75 @@ class ColumnarTable:
             prepared = conform_columns(prepared, stored)
         self._write(self.laid_out(prepared), "append")
 
-    def replace_months(self, rows_with_month: DataFrame) -> None:
-        """Replace every month present in ``rows_with_month`` (stored form, month column included).
+    def month_of(self, day: dt.date) -> str:
+        """The month folder's value for a date."""
+        return self.spark.range(1).select(month_text(F.lit(day), self.month_format)).first()[0]
 
-        The rows are staged first, because a table cannot be overwritten from
-        its own scan; the months are then swapped in by dynamic partition
-        overwrite, each month folder as a unit.  Months not present are
-        untouched.  The staged copy is removed only after the swap, so a job
-        stopped during it leaves the rows recoverable.
+    def replace_months(self, rows_with_month: DataFrame, months: Sequence[str] | None = None) -> None:
+        """Replace ``months`` with the rows given for them (stored form, month column included).
+
+        Without ``months`` those present in the rows are replaced; a month named without rows
+        becomes empty. All rows are written beside the table first and the swap is recorded there.
+        A stop before the record leaves the table as it was; after it, the next read or write of
+        the table completes the swap. One writer at a time may replace parts of a table.
         """
-        staged_path = scratch_path(self.spark, "months")
-        rows_with_month.write.partitionBy(self.month_column).parquet(staged_path)
-        staged = self.spark.read.schema(rows_with_month.schema).parquet(staged_path)
-        order = [self.month_column] + self._sort_keys(staged.drop(self.month_column))
-        cols = [quoted(c) for c in order]
-        self._write(staged.repartitionByRange(*cols).sortWithinPartitions(*cols), "overwrite")
-        remove_own_path(self.spark, staged_path)
+        self._swap(rows_with_month, months=months)
+
+    @property
+    def _swap_root(self) -> str:
+        return f"{self.path}_swaps"
+
+    def _swap(self, rows: DataFrame, whole: bool = False, months: Sequence[str] | None = None) -> None:
+        staged = f"{self._swap_root}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.month_column).parquet(f"{staged}/rows")
+        emptied = sorted(set(months or []) - set(self._months_in(f"{staged}/rows")))
+        self._note(staged, "ready", {"whole": whole, "emptied": emptied, "schema": rows.schema.json()})
+        self.finish_swaps()
+        remove_own_path(self.spark, staged)
+
+    def _note(self, staged: str, name: str, content: dict) -> None:
+        """Write a small file that appears under its name only when it is complete."""
+        fs, note = hadoop_fs(self.spark, f"{staged}/{name}")
+        _, draft = hadoop_fs(self.spark, f"{staged}/{name}.draft")
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        fs.rename(draft, note)
+
+    def finish_swaps(self) -> None:
+        """Complete every recorded swap that is not marked done; doing one twice gives the same table."""
+        if not path_exists(self.spark, self._swap_root):
+            return
+        fs, root = hadoop_fs(self.spark, self._swap_root)
+        for status in fs.listStatus(root):
+            staged = status.getPath().toString()
+            if path_exists(self.spark, f"{staged}/done") or not path_exists(self.spark, f"{staged}/ready"):
+                continue
+            swap = json.loads(self.spark.read.text(f"{staged}/ready", wholetext=True).first()[0])
+            rows = self.spark.read.schema(T.StructType.fromJson(json.loads(swap["schema"]))).parquet(f"{staged}/rows")
+            order = [quoted(c) for c in [self.month_column] + self._sort_keys(rows)]
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(self.month_column).mode(
+                "overwrite"
+            ).option("partitionOverwriteMode", "static" if swap["whole"] else "dynamic").parquet(self.path)
+            for month in swap["emptied"]:
+                self._set_aside(month)
+            self._note(staged, "done", {})
+
+    def _set_aside(self, month: str) -> None:
+        """Take a month out of the table; its files stay beside the table."""
+        if path_exists(self.spark, f"{self.path}/{self.month_column}={month}"):
+            fs, source = hadoop_fs(self.spark, f"{self.path}/{self.month_column}={month}")
+            _, target = hadoop_fs(self.spark, f"{self._swap_root}/emptied-{uuid.uuid4().hex}/{month}")
+            fs.mkdirs(target.getParent())
+            fs.rename(source, target)
 
     def months(self) -> list[str]:
         """The month folders of the table, from the file listing (no data read)."""
-        fs, jpath = hadoop_fs(self.spark, self.path)
+        self.finish_swaps()
+        return self._months_in(self.path)
+
+    def _months_in(self, path: str) -> list[str]:
+        fs, jpath = hadoop_fs(self.spark, path)
         prefix = f"{self.month_column}="
         return sorted(
             s.getPath().getName()[len(prefix):] for s in fs.listStatus(jpath)

@@ -177,14 +177,31 @@ def write_table(
     # recreate
     name, _ = stage(df, db, batch_size, num_partitions, nan_safe)
     try:
-        db.execute(spark, [f"DROP TABLE {table}", rename_table(db, name, table)])
+        replace_table(spark, db, name, table)
     except Exception:
         drop_quietly(spark, db, name)
         raise
 
 
+def replace_table(spark: SparkSession, db: Database, staged: str, table: str) -> None:
+    """Put ``staged`` in the place of ``table``.
+
+    The old table is set aside and dropped only when the new one is in place, so that a failing
+    step leaves a complete table under its name even where renames are not transactional.
+    """
+    schema, dot, _ = table.rpartition(".")
+    aside = f"{schema}{dot}OLD_{uuid.uuid4().hex[:16]}".upper() if db.dialect == "derby" else f"{schema}{dot}old_{uuid.uuid4().hex[:16]}"
+    db.execute(spark, [rename_table(db, table, aside)])
+    try:
+        db.execute(spark, [rename_table(db, staged, table)])
+    except Exception:
+        db.execute(spark, [rename_table(db, aside, table)])
+        raise
+    db.execute(spark, [f"DROP TABLE {aside}"])
+
+
 def rename_table(db: Database, old: str, new: str) -> str:
-    if db.dialect == "derby":
+    if db.dialect in ("derby", "clickhouse"):
         return f"RENAME TABLE {old} TO {new}"
     return f"ALTER TABLE {old} RENAME TO {new}"
 
@@ -318,7 +335,7 @@ def load_column_store(
         staged = f"STG_{uuid.uuid4().hex[:16]}".upper()
         try:
             create(staged)
-            db.execute(spark, [f"DROP TABLE {table}", rename_table(db, staged, table)])
+            replace_table(spark, db, staged, table)
         except Exception:
             drop_quietly(spark, db, staged)
             raise
