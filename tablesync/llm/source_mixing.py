@@ -2,9 +2,9 @@
 
 Every source is a queue of its documents in shuffled order. A document's virtual time is the
 words that its source has delivered by then, divided by the source's target. Taking documents of
-all sources in order of virtual time keeps the mix at its weights at every point; it is cut at the
-total budget. Time is read at the middle of a document, so that one which a cut falls into is
-taken if more than half of it fits: no source misses its target by much more than half a document.
+all sources in order of virtual time keeps the mix at its weights at every point, so it can be cut
+at any total budget. Time is read at the middle of a document: one that a cut falls into is taken
+if more than half of it fits, and no source misses its target by more than half a document.
 Small sources are repeated, up to a set number of times.
 """
 
@@ -79,7 +79,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], place: str, order: Seque
 
 
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 17, slots: int = 2048
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = 3, seed: int = 17, slots: int = 2048,
+    budget: int | None = None,
 ) -> DataFrame:
     """How often each document enters the mix.
 
@@ -88,7 +89,8 @@ def mix_sources(
     comes from a hash of ``doc_id`` and ``seed``, so reruns agree. Documents without words take no
     room and get no copies. NULL sources form one source. ``doc_id`` tells documents apart: rows
     repeated in full count as further documents of the same place in the queue. ``slots`` ranges
-    per source bound what one task sorts; raise it with the number of documents.
+    per source bound what one task sorts; raise it with the number of documents. ``budget`` cuts the mix
+    at that many words; without it the mix has as many as all documents, and every source its target.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-sizes")
@@ -101,21 +103,19 @@ def mix_sources(
         sized.where("size > 0").withColumn("place", place), ["source"], "place", ["doc_id"], "size", "served", slots
     )
     joined = queued.join(targets, queued["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    # A copy is in the running if its source starts to serve it before its target is reached.
     rounds = joined.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))).withColumn(
         "delivered", F.col("copy") * F.col("source_size") + F.col("served")
     )
-    running = rounds.where(F.col("delivered") - F.col("size") < F.col("target")).select(
-        "doc_id", "source", "size", "copy", ((F.col("delivered") - F.col("size") / 2) / F.col("target")).alias("time")
-    )
-    budget = targets.agg(F.sum("target").alias("budget"))
-    # Nearly all times lie from 0 to 1, where each source is served evenly.
-    timed = running_total(
-        running.withColumn("moment", F.least(F.col("time"), F.lit(1.0))),
-        [], "moment", ["time", "doc_id", "copy"], "size", "total", slots,
+    running = rounds.withColumn("time", (F.col("delivered") - F.col("size") / 2) / F.col("target")).where("time <= 1").select(
+        "doc_id", "source", "size", "copy", "time",
+        # What a document exceeds its source's target by is not taken from the others.
+        (F.least("delivered", "target") - (F.col("delivered") - F.col("size"))).alias("due"),
     )
+    if budget is None:
+        budget = targets.agg(F.sum("target")).first()[0] or 0
+    timed = running_total(running, [], "time", ["doc_id", "copy"], "due", "total", slots)
     taken = (
-        timed.join(F.broadcast(budget), F.col("total") - F.col("size") / 2 <= F.col("budget"))
+        timed.where(F.col("total") - F.col("due") / 2 <= budget)
         .groupBy("doc_id", "source").agg(F.count("*").alias("copies"), F.sum("size").alias("taken"))
     )
     told = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
