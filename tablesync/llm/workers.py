@@ -10,13 +10,20 @@ from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
 
+#: Rows that Spark hands to a Python function at once. Its own default of 10,000 rows is
+#: meant for narrow rows; documents are wide.
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000")}
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application.
 
     Python workers then import it by name, and what a module keeps (a loaded vocabulary, say)
-    lasts from task to task.
+    lasts from task to task. Batches are made smaller unless the session sets their size.
     """
+    for name, (default, smaller) in BATCH.items():
+        if spark.conf.get(name, default) == default:
+            spark.conf.set(name, smaller)
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
