@@ -10,9 +10,12 @@ from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
 
-#: Rows that Spark hands to a Python function at once. Its own default of 10,000 rows is
-#: meant for narrow rows; documents are wide.
-BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000")}
+#: Rows and bytes that Spark hands to a Python function at once, by default and here. Its own
+#: defaults are meant for narrow rows; documents are wide, and workers keep what they once needed.
+BATCH = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("64MB", "4MB"),
+}
 
 
 def ship_package(spark: SparkSession) -> None:
