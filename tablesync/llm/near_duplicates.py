@@ -242,7 +242,8 @@ def group_documents(docs: DataFrame, shingle_size: int = 5, threshold_pct: int =
 
     wordy = signed.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     classes = wordy.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    firsts = wordy.join(classes, "digest").where("doc_id = class_id").dropDuplicates(["doc_id"])
+    # Joined by both, so that a set which many documents share is spread over all tasks.
+    firsts = wordy.join(classes.withColumnRenamed("class_id", "doc_id"), ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     placed = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_members")).where("n_members > 1")
     placed.join(shared, "bucket").write.parquet(f"{work}/buckets")
