@@ -27,6 +27,7 @@ from tablesync.sinks.jdbc import (
     merge_cdc_sql,
     merge_update_sql,
     stage,
+    update_constants,
     write_table,
 )
 from tablesync.sources.jdbc import Database, read_parallel, read_query, read_table
@@ -135,16 +136,10 @@ def merge_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:
 def delist_one_file_in_database(requests: DataFrame, file_name: str, file_date, db: Database, table: str) -> int:
     """Set one constant, the file's date, as ``out_date`` on every listing the file names.
 
-    The distinct listed ids are staged; one UPDATE … WHERE EXISTS applies the
-    constant.  Repeated, NULL and unknown ids change nothing.
+    Repeated, NULL and unknown ids change nothing.
     """
-    ids = requests.where((F.col("file_name") == F.lit(file_name)) & F.col("listing_id").isNotNull()).select("listing_id").distinct()
-    q = db.quote
-    date_sql = "{d '" + str(file_date) + "'}"
-    return apply_staged(ids, db, lambda stg: [
-        f"UPDATE {table} t SET {q('out_date')} = {date_sql} "
-        f"WHERE EXISTS (SELECT 1 FROM {stg} s WHERE s.{q('listing_id')} = t.{q('listing_id')})"
-    ], index_keys=["listing_id"])
+    listed = requests.where(F.col("file_name") == F.lit(file_name))
+    return update_constants(listed, db, table, ["listing_id"], {"out_date": file_date})
 
 
 def delete_feed_in_database(feed: DataFrame, db: Database, table: str) -> int:

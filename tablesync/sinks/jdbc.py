@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.operators.prepare import conform_columns, shared_columns
+from tablesync.operators.changes import one_change_per_key
+from tablesync.operators.prepare import conform_columns, dedupe_any, drop_null_rows, quoted, shared_columns
 from tablesync.sources.jdbc import Database
 
 WRITE_MODES = ("append", "append_existing", "truncate", "recreate", "create")
@@ -263,31 +264,90 @@ def delete_matching_sql(db: Database, table: str, staging: str, keys: Sequence[s
     return f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {_on(db, keys)})"
 
 
-def insert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str] | None = None,
-                batch_size: int = 1000, num_partitions: int | None = None) -> int:
-    """Insert the columns both sides share into an existing table.
-
-    With ``keys`` the insert ignores keys the table already holds, through a
-    staged ``INSERT … WHERE NOT EXISTS`` in one transaction, so a replayed
-    batch inserts nothing twice.  Returns the number of rows staged or written.
-    """
+def rows_for_table(df: DataFrame, db: Database, table: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The columns that ``df`` and an existing ``table`` share, spelled as in the table; ``fields`` narrows them."""
     spark = df.sparkSession
     if not db.exists(spark, table):
         raise MissingTableError(f"table {table} does not exist")
     target_cols = db.schema_of(spark, table).names
-    shared = shared_columns(df.columns, target_cols)
+    if fields is not None:
+        missing = {f.lower() for f in fields} - {c.lower() for c in shared_columns(df.columns, target_cols)}
+        if missing:
+            raise ValueError(f"fields {sorted(missing)} are not in both the rows and table {table}")
+        target_cols = [c for c in target_cols if c.lower() in {f.lower() for f in fields}]
+    by_lower = {c.lower(): c for c in target_cols}
     conformed = conform_columns(df, target_cols)
+    return conformed.select(*[quoted(c).alias(by_lower[c.lower()]) for c in conformed.columns])
+
+
+def insert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str] | None = None,
+                batch_size: int = 1000, num_partitions: int | None = None, fields: Sequence[str] | None = None,
+                not_null: str | None = None, distinct_by: Sequence[str] | bool = False) -> int:
+    """Insert the columns both sides share, or those in ``fields``, into an existing table.
+
+    Rows with a NULL in ``not_null`` stay out, and one row per value of ``distinct_by`` goes in
+    (``True``: per whole row).  With ``keys`` the insert ignores keys the table already holds,
+    through a staged ``INSERT … WHERE NOT EXISTS`` in one transaction, so a replayed
+    batch inserts nothing twice.  Returns the number of rows staged, -1 without ``keys``.
+    """
+    if not_null:
+        df = drop_null_rows(df, not_null)
+    if distinct_by is True:
+        rows = rows_for_table(df, db, table, fields).distinct()
+    else:
+        rows = rows_for_table(dedupe_any(df, distinct_by), db, table, fields)
     if not keys:
-        _jdbc_write(conformed, db, table, "append", batch_size, num_partitions)
+        _jdbc_write(rows, db, table, "append", batch_size, num_partitions)
         return -1
-    by_lower = {c.lower(): c for c in target_cols}
-    renamed = conformed.select(*[F.col(c).alias(by_lower[c.lower()]) for c in shared])
     return apply_staged(
-        renamed, db, lambda stg: [insert_missing_sql(db, table, stg, keys, renamed.columns)], batch_size, num_partitions,
+        rows, db, lambda stg: [insert_missing_sql(db, table, stg, keys, rows.columns)], batch_size, num_partitions,
         index_keys=keys,
     )
 
 
+def upsert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str], order_by: Sequence[str] | None = None,
+                fields: Sequence[str] | None = None, batch_size: int = 1000, num_partitions: int | None = None) -> int:
+    """Update the rows of ``table`` whose ``keys`` match and insert the others, in one transaction.
+
+    ``fields`` names the columns to write besides the keys; by default all that both sides share.
+    Repeated keys raise unless ``order_by`` picks the highest row of each.  A NULL key matches
+    nothing, so its rows are inserted as they are.  Returns the number of rows staged.
+    """
+    has_null = F.lit(False)
+    for key in keys:
+        has_null = has_null | quoted(key).isNull()
+    changes = one_change_per_key(df, keys, order_by).unionByName(df.where(has_null))
+    rows = rows_for_table(changes, db, table, None if fields is None else [*keys, *fields])
+    by_lower = {c.lower(): c for c in rows.columns}
+    own_keys = [by_lower[k.lower()] for k in keys]
+    sets = {c: f"s.{db.quote(c)}" for c in rows.columns if c not in own_keys}
+
+    def statements(staging: str) -> list[str]:
+        update = [merge_update_sql(db, table, staging, own_keys, sets)] if sets else []
+        return [*update, insert_missing_sql(db, table, staging, own_keys, rows.columns)]
+
+    return apply_staged(rows, db, statements, batch_size, num_partitions, index_keys=own_keys)
+
+
+def update_constants(df: DataFrame, db: Database, table: str, keys: Sequence[str], constants: Mapping[str, object],
+                     batch_size: int = 1000, num_partitions: int | None = None) -> int:
+    """Set the same ``constants`` (column to value) on every row of ``table`` whose ``keys`` occur in ``df``.
+
+    Values are staged with the keys in the table's own types, so none is written into SQL text.
+    Repeated, NULL and unknown keys change nothing.  Returns the number of distinct keys.
+    """
+    types = {f.name.lower(): f for f in db.schema_of(df.sparkSession, table).fields}
+    wanted = rows_for_table(df, db, table, keys).dropna().distinct()
+    targets = {types[c.lower()].name: F.lit(v).cast(types[c.lower()].dataType) for c, v in constants.items()}
+    names = {name: f"new_{i}" for i, name in enumerate(targets)}
+    staged = wanted.select("*", *(value.alias(names[name]) for name, value in targets.items()))
+    sets = {name: f"s.{db.quote(names[name])}" for name in targets}
+    return apply_staged(
+        staged, db, lambda stg: [merge_update_sql(db, table, stg, wanted.columns, sets)], batch_size, num_partitions,
+        index_keys=wanted.columns,
+    )
+
+
 COLUMN_STORE_MODES = ("append", "recreate", "create")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.plans import receipts
 from tablesync.session import scratch_path
 from tablesync.sinks.columnar import ColumnarTable, TableExistsError
-from tablesync.sinks.jdbc import MissingTableError, write_table
+from tablesync.sinks.jdbc import MissingTableError, insert_rows, update_constants, upsert_rows, write_table
 from tablesync.sources.jdbc import Database, read_table
 from tablesync.tables import read_feed
 
@@ -199,3 +199,36 @@ def test_failed_staged_change_leaves_target_and_drops_staging(spark):
         apply_staged(changes, db, statements, index_keys=["k"])
     assert rows(spark, db, "T7") == [(1, "a"), (2, "b")]
     assert seen and not db.exists(spark, seen[0])
+
+
+def test_upsert_updates_matches_and_inserts_the_rest(spark):
+    db = derby()
+    write_table(spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "id BIGINT, n BIGINT, note STRING"), db, "U1", "create")
+    changes = spark.createDataFrame(
+        [(2, 21, "old", 1), (2, None, "new", 2), (3, 30, "c", 1), (None, 40, "d", 1)], "ID BIGINT, n BIGINT, note STRING, seq INT"
+    )
+    with pytest.raises(ValueError, match="repeat"):
+        upsert_rows(changes, db, "U1", ["id"])
+    upsert_rows(changes, db, "U1", ["id"], order_by=["seq"])
+    found = {tuple(r) for r in read_table(spark, db, "U1").collect()}
+    assert found == {(1, 10, "a"), (2, None, "new"), (3, 30, "c"), (None, 40, "d")}
+    upsert_rows(changes.where("id = 3").withColumn("n", F.lit(31)), db, "U1", ["id"], fields=["n"])
+    assert (3, 31, "c") in {tuple(r) for r in read_table(spark, db, "U1").collect()}
+
+
+def test_constants_reach_named_keys_only(spark):
+    db = derby()
+    write_table(spark.createDataFrame([(1, 10, "a"), (2, 20, "b")], "id BIGINT, n BIGINT, note STRING"), db, "U2", "create")
+    named = spark.createDataFrame([(2,), (2,), (None,), (9,)], "id BIGINT")
+    assert update_constants(named, db, "U2", ["id"], {"note": "it's", "n": None}) == 2
+    assert {tuple(r) for r in read_table(spark, db, "U2").collect()} == {(1, 10, "a"), (2, None, "it's")}
+
+
+def test_insert_takes_named_fields_without_nulls_and_copies(spark):
+    db = derby()
+    write_table(spark.createDataFrame([(1, 10, "a")], "id BIGINT, n BIGINT, note STRING"), db, "U3", "create")
+    new = spark.createDataFrame([(1, 11, "x"), (2, 20, "b"), (2, 20, "c"), (None, 5, "d")], "id BIGINT, n BIGINT, note STRING")
+    insert_rows(new, db, "U3", keys=["id"], fields=["id", "n"], not_null="id", distinct_by=True)
+    assert {tuple(r) for r in read_table(spark, db, "U3").collect()} == {(1, 10, "a"), (2, 20, None)}
+    with pytest.raises(ValueError, match="nowhere"):
+        insert_rows(new, db, "U3", fields=["nowhere"])
