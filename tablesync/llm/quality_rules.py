@@ -116,7 +116,8 @@ BASE_RULES = (
 #: Wide limits, meant for markup, encoded data and listings rather than for unusual prose.
 SHAPE_RULES = (
     Rule("word_length", ("word_chars", "n_words"), lambda chars, n: (chars < 2 * n) | (chars > 25 * n)),
-    Rule("symbols", ("n_symbols", "word_chars"), lambda symbols, chars: 10 * symbols > chars),
+    # A table with one short word to a cell has a separator for every four or five characters.
+    Rule("symbols", ("n_symbols", "word_chars"), lambda symbols, chars: 4 * symbols > chars),
     Rule("repeated_lines", ("n_dup_lines", "n_words"), lambda lines, n: 5 * lines > n),
 )
 RULES = BASE_RULES + SHAPE_RULES

@@ -234,3 +234,11 @@ def test_quality_measures_match_plain_counts(docs, texts, no_docs):
     kept = {row["doc_id"] for row in quality_rules.filter_documents(docs).collect()}
     assert 5 in kept and not kept & {0, 1, 2, 3}
     assert quality_rules.filter_documents(no_docs).count() == 0
+
+
+def test_tables_are_kept_and_symbol_noise_is_not(spark):
+    # Both texts are made up for the test.
+    table = "\n".join(f"name{i} | city{i} | street{i} | {i}" for i in range(40))
+    noise = " ".join(f"wo{i}$$$ rd{i}%%%" for i in range(40))
+    docs = spark.createDataFrame([(1, table), (2, noise)], "doc_id BIGINT, text STRING")
+    assert [r.doc_id for r in quality_rules.filter_documents(docs).collect()] == [1]
