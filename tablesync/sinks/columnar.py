@@ -87,6 +87,7 @@ class ColumnarTable:
         self.keys = list(keys) if keys else None
         self.month_column = month_column
         self.month_format = month_format
+        self._added: list[str] = []
 
     # ------------------------------------------------------------ state
 
@@ -175,6 +176,30 @@ class ColumnarTable:
             prepared = conform_columns(prepared, stored)
         self._write(self.laid_out(prepared), "append")
 
+    def add_once(self, df: DataFrame, load_id: str) -> None:
+        """Append ``df`` (prepared rows) under an id; an id that is in the table already adds nothing.
+
+        The files are written beside the table, recorded there and then moved into its months. A load
+        stopped before its record is not in the table and can be repeated; one stopped after it is
+        completed by the next read or write.
+        """
+        self.finish_swaps()
+        record = f"{self._swap_root}/{load_id}"
+        if path_exists(self.spark, f"{record}/done"):
+            return
+        if self.exists():
+            df = conform_columns(df, [f.name for f in self._stored_schema().fields if f.name != self.month_column])
+        attempt = uuid.uuid4().hex
+        self._write(self.laid_out(df), "errorifexists", f"{record}/{attempt}")
+        self._note(record, "ready", {"added": attempt})
+        self.finish_swaps()
+        self._added.append(load_id)
+
+    def forget_earlier_loads(self) -> None:
+        """Remove the records of all loads but the last that this object added; those can't be repeated any more."""
+        while len(self._added) > 1:
+            remove_own_path(self.spark, f"{self._swap_root}/{self._added.pop(0)}")
+
     def month_of(self, day: dt.date) -> str:
         """The month folder's value for a date."""
         return self.spark.range(1).select(month_text(F.lit(day), self.month_format)).first()[0]
@@ -220,6 +245,10 @@ class ColumnarTable:
             if path_exists(self.spark, f"{staged}/done") or not path_exists(self.spark, f"{staged}/ready"):
                 continue
             swap = json.loads(self.spark.read.text(f"{staged}/ready", wholetext=True).first()[0])
+            if "added" in swap:
+                self._move_in(f"{staged}/{swap['added']}")
+                self._note(staged, "done", {})
+                continue
             rows = self.spark.read.schema(T.StructType.fromJson(json.loads(swap["schema"]))).parquet(f"{staged}/rows")
             order = [quoted(c) for c in [self.month_column] + self._sort_keys(rows)]
             rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(self.month_column).mode(
@@ -229,6 +258,17 @@ class ColumnarTable:
                 self._set_aside(month)
             self._note(staged, "done", {})
 
+    def _move_in(self, folder: str) -> None:
+        """Move finished files into the table's months; files moved by an earlier, stopped attempt are there already."""
+        for month in self._months_in(folder):
+            fs, source = hadoop_fs(self.spark, f"{folder}/{self.month_column}={month}")
+            _, target = hadoop_fs(self.spark, f"{self.path}/{self.month_column}={month}")
+            fs.mkdirs(target)
+            for file in fs.listStatus(source):
+                _, moved = hadoop_fs(self.spark, f"{target.toString()}/{file.getPath().getName()}")
+                if not fs.rename(file.getPath(), moved):
+                    raise OSError(f"could not move {file.getPath().toString()} into {self.path}")
+
     def _set_aside(self, month: str) -> None:
         """Take a month out of the table; its files stay beside the table."""
         if path_exists(self.spark, f"{self.path}/{self.month_column}={month}"):

@@ -42,6 +42,36 @@ def test_a_swap_stopped_before_it_began_is_completed_by_the_next_read(loaded, mo
     assert table.read().count() == expected
 
 
+def test_a_repeated_stream_batch_adds_nothing_even_after_compaction(loaded):
+    table, lines = loaded
+    before = table.read().count()
+    batch = table.prepare(receipts.as_receipt_rows(lines.where("line_id % 3 = 0")))
+    table.add_once(batch, "made-up-stream-7")
+    assert table.read().count() == before + batch.count()
+    table.compact()
+    table.add_once(batch, "made-up-stream-7")
+    assert table.read().count() == before + batch.count()
+
+
+def test_a_stream_batch_stopped_while_its_files_move_is_completed_once(loaded, monkeypatch):
+    table, lines = loaded
+    before = table.read().count()
+    batch = table.prepare(receipts.as_receipt_rows(lines.where("line_id % 3 = 0")))
+    note = ColumnarTable._note
+
+    def stop_at_done(self, staged, name, content):
+        if name == "done":
+            raise Stopped
+        note(self, staged, name, content)
+
+    monkeypatch.setattr(ColumnarTable, "_note", stop_at_done)
+    with pytest.raises(Stopped):
+        table.add_once(batch, "made-up-stream-8")
+    monkeypatch.setattr(ColumnarTable, "_note", note)
+    table.add_once(batch, "made-up-stream-8")
+    assert table.read().count() == before + batch.count()
+
+
 def test_reloading_a_day_without_lines_removes_its_rows(loaded):
     table, lines = loaded
     day = table.read().agg(F.min("receipt_date")).first()[0]
