@@ -1,6 +1,6 @@
 """The retail jobs, each ``job(spark, base_dir) -> DataFrame`` over a folder of feeds."""
 
-from tablesync.plans import assortment, cases, layout, models, products, receipts, validation
+from tablesync.plans import assortment, cases, history, layout, models, products, receipts, validation
 
 #: Jobs that read only the feeds in ``base_dir`` (and the shared scratch folder for staging).
 JOBS = {
@@ -14,6 +14,8 @@ JOBS = {
     "products_replay_by_day": products.products_replay_by_day,
     "products_script_export": products.products_script_export,
     "sync_reconcile": products.sync_reconcile,
+    "products_history": history.products_history,
+    "receipts_list_price_asof": history.receipts_list_price_asof,
     "assortment_delist": assortment.assortment_delist,
     "assortment_delist_one_file": assortment.assortment_delist_one_file,
     "assortment_delete_delisted": assortment.assortment_delete_delisted,
