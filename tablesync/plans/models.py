@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.time import MICROS_PER_DAY, fractional_days, utc_date
@@ -142,75 +142,77 @@ def _day_number(ts) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def risk_snapshots(lines: DataFrame, cases: DataFrame, products: DataFrame, first_cutoff: dt.date, step_days: int = 7) -> DataFrame:
+def risk_snapshots(lines: DataFrame, cases: DataFrame, shops: DataFrame, products: DataFrame, first_cutoff: dt.date,
+                   step_days: int = 7) -> DataFrame:
     """One row per (shop, product, cutoff) with recent sales and case history, and whether a case starts next week.
 
-    Sales are first reduced to one row per shop, product and day (a partial
-    aggregation before the shuffle).  Each day then feeds the few cutoffs
-    whose look-back window covers it (a bounded explode, not a cross join),
-    and each case start labels the one cutoff whose horizon covers it.
+    A pair has a row when it was sold or had a case in the look-back before the cutoff; the week to
+    predict has no say in that.  Shops closed by the cutoff are left out.  Sales and case starts are
+    first reduced to one row per shop, product and day.  Each day then feeds the few cutoffs whose
+    look-back window covers it (a bounded explode, not a cross join).
     """
     base = (first_cutoff - dt.date(1970, 1, 1)).days
-    day = _day_number("check_date_time")
+    pair, snapshot = ["shop_id", "plu"], ["shop_id", "plu", "cutoff_day"]
+    starts = cases.groupBy(*pair, _day_number("start_date").alias("day")).agg(F.count(F.lit(1)).alias("cases"))
     daily = (
         lines.where(F.col("shop_id").isNotNull() & F.col("plu").isNotNull() & (F.col("kind") == 1))
-        .groupBy("shop_id", "plu", day.alias("day"))
+        .groupBy(*pair, _day_number("check_date_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.when(F.isnan("quantity"), 0.0).otherwise(F.coalesce("quantity", F.lit(0.0)))).alias("qty"),
         )
+        .unionByName(starts.select(*pair, "day"), allowMissingColumns=True)
     )
-    # cutoff k sits at day base + k*step; a sale on day d is in the look-back of cutoffs with d < c <= d + LOOKBACK
+    # cutoff k sits at day base + k*step; day d is in the look-back of cutoffs with d < c <= d + LOOKBACK
     first_k = F.greatest(F.floor((F.col("day") - F.lit(base)) / F.lit(step_days)) + 1, F.lit(0)).cast("int")
     last_k = F.floor((F.col("day") + F.lit(LOOKBACK_DAYS) - F.lit(base)) / F.lit(step_days)).cast("int")
-    sales = (
+    age = F.col("cutoff_day") - F.col("day")
+    recent = (
         daily.withColumn("k", F.explode(F.sequence(first_k, F.greatest(first_k, last_k))))
         .withColumn("cutoff_day", F.lit(base) + F.col("k") * F.lit(step_days))
-        .where((F.col("day") < F.col("cutoff_day")) & (F.col("day") >= F.col("cutoff_day") - F.lit(LOOKBACK_DAYS)))
-        .groupBy("shop_id", "plu", "cutoff_day")
+        .where((age > 0) & (age <= LOOKBACK_DAYS))
+        .groupBy(*snapshot)
         .agg(
-            F.sum(F.when(F.col("day") >= F.col("cutoff_day") - 7, F.col("lines")).otherwise(0)).alias("lines_7d"),
+            F.sum(F.when(age <= 7, F.col("lines"))).alias("lines_7d"),
             F.sum("lines").alias("lines_28d"),
-            F.sum(F.when(F.col("day") >= F.col("cutoff_day") - 7, F.col("qty")).otherwise(0.0)).alias("qty_7d"),
+            F.sum(F.when(age <= 7, F.col("qty"))).alias("qty_7d"),
             F.sum("qty").alias("qty_28d"),
-            F.min(F.col("cutoff_day") - F.col("day")).alias("days_since_sale"),
+            F.min(F.when(F.col("lines").isNotNull(), age)).alias("days_since_sale"),
         )
     )
-    start_day = _day_number("start_date")
-    case_k = F.floor((start_day - F.lit(base)) / F.lit(step_days)).cast("int")
-    labels = (
-        cases.where(start_day >= F.lit(base))
-        .groupBy("shop_id", "plu", (F.lit(base) + case_k * F.lit(step_days)).alias("cutoff_day"))
-        .agg(F.count(F.lit(1)).alias("cases_next"))
-    )
-    snap = sales.join(labels, ["shop_id", "plu", "cutoff_day"], "full")
-    # Case history per pair up to each cutoff: cases that started before it.
-    starts = cases.select("shop_id", "plu", start_day.alias("start_day"))
+    # Case history of a pair up to each cutoff, counted along its days.
+    before = Window.partitionBy(*pair).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     history = (
-        snap.select("shop_id", "plu", "cutoff_day").join(starts, ["shop_id", "plu"], "left")
-        .where(F.col("start_day").isNull() | (F.col("start_day") < F.col("cutoff_day")))
-        .groupBy("shop_id", "plu", "cutoff_day")
-        .agg(F.count("start_day").alias("cases_before"), F.max("start_day").alias("last_case_day"))
+        recent.withColumn("day", F.col("cutoff_day")).unionByName(starts, allowMissingColumns=True)
+        .withColumns({
+            "cases_before": F.sum("cases").over(before),
+            "last_case_day": F.max(F.when(F.col("cases").isNotNull(), F.col("day"))).over(before),
+        })
+        .where(F.col("cutoff_day").isNotNull())
     )
+    week = F.floor((F.col("day") - F.lit(base)) / F.lit(step_days)).cast("int")
+    labels = starts.select(*pair, (F.lit(base) + week * F.lit(step_days)).alias("cutoff_day"), F.lit(1.0).alias("label")).distinct()
+    shop = shops.select("shop_id", "shop_format", F.unix_date("closed_on").alias("closed_day")).dropDuplicates(["shop_id"])
     product = products.select(
         "plu", F.col("is_weighted").cast("double").alias("is_weighted_num"), F.col("list_price").cast("double").alias("list_price_num")
     ).dropDuplicates(["plu"])
-    out = snap.join(history, ["shop_id", "plu", "cutoff_day"], "left").join(product, "plu", "left")
-    return out.select(
-        "shop_id", "plu", "cutoff_day",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in ["lines_7d", "lines_28d", "qty_7d", "qty_28d"]],
-        F.coalesce(F.col("days_since_sale"), F.lit(LOOKBACK_DAYS + 1)).cast("double").alias("days_since_sale"),
-        F.coalesce(F.col("cases_before"), F.lit(0)).cast("double").alias("cases_before"),
-        F.coalesce(F.col("cutoff_day") - F.col("last_case_day"), F.lit(366)).cast("double").alias("days_since_case"),
-        F.coalesce(F.col("is_weighted_num"), F.lit(0.0)).alias("is_weighted_num"),
-        F.coalesce(F.col("list_price_num"), F.lit(0.0)).alias("list_price_num"),
-        (F.coalesce(F.col("cases_next"), F.lit(0)) > 0).cast("double").alias("label"),
+    out = history.join(labels, snapshot, "left").join(shop, "shop_id", "left").join(product, "plu", "left")
+    absent = {"days_since_sale": LOOKBACK_DAYS + 1, "days_since_case": 366}
+    return (
+        out.where(F.col("closed_day").isNull() | (F.col("closed_day") > F.col("cutoff_day")))
+        .withColumn("days_since_case", F.col("cutoff_day") - F.col("last_case_day"))
+        .select(
+            *snapshot, F.coalesce("shop_format", F.lit("unknown")).alias("shop_format"),
+            *[F.coalesce(F.col(c).cast("double"), F.lit(float(absent.get(c, 0)))).alias(c) for c in [*RISK_FEATURES, "label"]],
+        )
     )
 
 
 def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features"),
+        StringIndexer(inputCol="shop_format", outputCol="format_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="format_index", outputCol="format_flags"),
+        VectorAssembler(inputCols=[*RISK_FEATURES, "format_flags"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
@@ -231,7 +233,7 @@ def held_out_auc(snapshots: DataFrame, split_day: int, last_labelled_day: int) -
     return auc, baseline
 
 
-def stockout_risk(lines: DataFrame, cases: DataFrame, products: DataFrame) -> DataFrame:
+def stockout_risk(lines: DataFrame, cases: DataFrame, shops: DataFrame, products: DataFrame) -> DataFrame:
     """Risk that each active shop and product pair goes out of stock in the week after the latest data.
 
     Snapshots are taken weekly from the first sale; the model learns from
@@ -245,7 +247,7 @@ def stockout_risk(lines: DataFrame, cases: DataFrame, products: DataFrame) -> Da
     # Written once to the shared scratch folder: training makes several passes
     # and scoring one more, and none of them should recompute the snapshots.
     snaps_path = scratch_path(lines.sparkSession, "risk_snapshots")
-    risk_snapshots(lines, cases, products, first).write.parquet(snaps_path)
+    risk_snapshots(lines, cases, shops, products, first).write.parquet(snaps_path)
     snaps = lines.sparkSession.read.parquet(snaps_path)
     model = train_risk_model(snaps, last_day)
     # The first cutoff at or after the end of the data opens the week to predict.
@@ -263,5 +265,6 @@ def stockout_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return stockout_risk(
         read_feed(spark, base_dir, "receipt_lines"),
         read_feed(spark, base_dir, "stock_cases"),
+        read_feed(spark, base_dir, "shops"),
         read_feed(spark, base_dir, "products"),
     )

@@ -167,9 +167,8 @@ def replay_days(
     master: DataFrame,
     feed: DataFrame,
     state_dir: str,
-    max_days: int | None = None,
 ) -> DataFrame:
-    """Nightly replay with a durable record: apply pending days of the feed, at most ``max_days`` per run.
+    """Nightly replay with a durable record: apply the pending days of the feed.
 
     Each run applies its days as one change (one new master version under ``state_dir``) and then
     records the last finished day with that version. A restarted run reads the record and
@@ -196,13 +195,8 @@ def replay_days(
         undated = undated.join(applied, "feed_id", "left_anti")
     if last_day is not None:
         dated = dated.where(day > F.lit(last_day))
-    through, final = dated.agg(F.max(day)).first()[0], True
-    if max_days is not None:
-        days = sorted(r[0] for r in dated.select(day.alias("d")).distinct().collect())
-        through, final = (days[:max_days] or [None])[-1], len(days) <= max_days
-    chunk = dated.where(day <= F.lit(through)) if through is not None else dated.limit(0)
-    if final:
-        chunk = chunk.unionByName(undated)
+    through = dated.agg(F.max(day)).first()[0]
+    chunk = dated.unionByName(undated)
     if through is None and chunk.isEmpty():
         return current
     version = f"{state}/version-{uuid.uuid4().hex[:12]}"

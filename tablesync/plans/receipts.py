@@ -147,18 +147,13 @@ def finished_months(spark: SparkSession, progress_path: str) -> set[str]:
         raise
 
 
-def load_by_month(
-    table: ColumnarTable,
-    lines: DataFrame,
-    progress_path: str,
-    max_months: int | None = None,
-) -> list[str]:
+def load_by_month(table: ColumnarTable, lines: DataFrame, progress_path: str) -> list[str]:
     """Load the feed one month of sale date at a time, oldest first, resumably.
 
     Each month replaces its folder (so a half-written month from a stopped
     run is replaced, not appended to) and is then recorded in
-    ``progress_path``; a restart skips recorded months.  ``max_months``
-    limits how many months one invocation loads.  Returns the months loaded.
+    ``progress_path``; a restart skips recorded months.  Returns
+    the months loaded.
     """
     spark = table.spark
     rows = as_receipt_rows(lines)
@@ -170,8 +165,6 @@ def load_by_month(
     for m in months:
         if m in done:
             continue
-        if max_months is not None and len(loaded) >= max_months:
-            break
         first = dt.datetime.strptime(m, "%Y%m").date()
         part = as_receipt_rows(sold_between(lines, first, (first + dt.timedelta(days=31)).replace(day=1)))
         prepared = table.prepare(part, validate=False).withColumn(table.month_column, F.lit(m))

@@ -305,7 +305,7 @@ class IncrementalSync:
             out.append(out[-1] + step)
         return out
 
-    def run(self, source: DataFrame, first: dt.datetime, step: dt.timedelta, max_rounds: int | None = None) -> int:
+    def run(self, source: DataFrame, first: dt.datetime, step: dt.timedelta) -> int:
         """Run the rounds still pending after the stored mark; returns how many ran.
 
         Catching up over many rounds costs one Spark job: every pending row is
@@ -321,8 +321,6 @@ class IncrementalSync:
             if mark is None or cut > mark:
                 rounds.append((previous, cut))
             previous = cut
-        if max_rounds is not None:
-            rounds = rounds[:max_rounds]
         if not rounds:
             return 0
         low, high = rounds[0][0], rounds[-1][1]

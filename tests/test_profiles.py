@@ -114,8 +114,8 @@ def test_replay_resumes_after_a_stop(spark, sf0001):
     master = read_feed(spark, sf0001, "products")
     feed = read_feed(spark, sf0001, "product_feed")
     state = tempfile.mkdtemp(prefix="replay-")
-    products.replay_days(spark, master, feed, state, max_days=20)
-    products.replay_days(spark, master, feed, state, max_days=35)
+    for day in ("2026-02-01", "2026-05-01"):
+        products.replay_days(spark, master, feed.where(F.col("changed_at") < day), state)
     resumed = products.replay_days(spark, master, feed, state)
     once = products.replay_rounds(master, feed)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
