@@ -29,18 +29,26 @@ def keep_first_of_group(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
+    others = F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("others")
+    cut = repeated_passages.remove_repeats(docs.select("doc_id", "text", others)).where("n_removed = 0 OR n_removed < n_words")
     changed = F.col("n_removed") > 0
-    return cut.withColumns({
+    new = {
         "text": F.when(changed, F.col("kept_text")).otherwise(F.col("text")),
-        "n_chars": F.when(changed, F.char_length("kept_text").cast("long")).otherwise(F.col("n_chars")),
-    }).select(docs.columns)
+        "n_chars": F.when(changed, F.char_length("kept_text").cast("long")).otherwise(F.col("others.n_chars")),
+    }
+    return cut.select(*(new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Every document as often as the mix of its source takes it."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copy"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode("copy")).select(docs.columns)
+    """Every document as often as the mix of its source takes it.
+
+    Repeated rows share the copies of their ``doc_id``. Documents without a ``doc_id`` have no place
+    in the mix and go.
+    """
+    mixed = source_mixing.mix_sources(docs).where("copies > 0")
+    copies = mixed.groupBy("doc_id").agg(F.round(F.max("copies") / F.count("*")).cast("int").alias("copies")).where("copies > 0")
+    once_a_copy = F.explode(F.sequence(F.lit(1), copies["copies"]))
+    return docs.join(copies, "doc_id").select(*(docs[c] for c in docs.columns), once_a_copy.alias("nth copy")).drop("nth copy")
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
