@@ -161,9 +161,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
 
     new = ("n_words", "n_removed", "kept_text")
-    keyed = docs.drop(*new).withColumn("text_key", F.xxhash64("text"))
+    columns = [c for c in docs.columns if c not in new]
+    # Other columns travel in one, so that their names can't clash with those used here.
+    others = F.struct(*(docs[f"`{c}`"] for c in columns if c != "text")).alias("others")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), others)
     judged = keyed.join(spans, ["doc_id", "text_key"], "left").withColumn("cut", cut("text", "spans"))
-    return judged.select(*(c for c in docs.columns if c not in new), *(F.col(f"cut.{name}") for name in new))
+    return judged.select(
+        *(F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in columns),
+        *(F.col(f"cut.{name}") for name in new),
+    )
 
 
 def shortened_documents(spark: SparkSession, base_dir: str) -> DataFrame:
