@@ -4,12 +4,13 @@ The parser's events are cut into lines, one per block element. A line's ratio is
 by the tags in it; the ratios are smoothed along the page, so that a short paragraph among long
 ones counts as text. Lines above a threshold mark content, and the regions (article, main part or
 innermost container) in which they lie are taken in full. Menus, forms, adverts and the like are
-known by their element, role or class names and never taken.
+known by their element, role, whole class names or id, and never taken unless the article itself is
+in them.
 """
 
 from __future__ import annotations
 
-import re
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,80 +27,175 @@ INLINE = set(
 )
 CONTAINERS = set("body div section td".split())
 MAIN = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text is no part of the page as it is read.
+UNREAD_TAGS = set("button canvas datalist head iframe noscript object script select style svg template textarea".split())
 #: Elements that hold no article text. A header inside an article is its heading.
-ASIDE_TAGS = set(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
+ASIDE_TAGS = set("aside dialog footer form menu nav".split())
+ASIDE_ROLES = set("alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+#: Whole class names and ids that tell the same, without hyphens and underscores.
+ASIDE_NAMES = set(
+    "ad adbanner adbox adcontainer ads adslot advert advertisement advertisements adverts adwrapper banner breadcrumb breadcrumbs "
+    "comment commentlist comments commentsarea commentsection complementary contentinfo cookie cookiebanner cookiebar cookieconsent "
+    "cookienotice disqus disqusthread dialog footer footermenu gdpr leftsidebar mainmenu mainnav mainnavigation modal nav navbar navmenu "
+    "newslettersignup pagefooter pagination popup postnavigation primarymenu promo relatedarticles relatedlinks relatedposts "
+    "relatedstories replies rightsidebar searchbox searchform sharebar sharebuttons sharelinks sidebar sidebarleft sidebarright "
+    "sidenav sitefooter sitenav sitenavigation socialbuttons socialicons sociallinks socialmedia socialshare sponsored subscribe "
+    "toolbar topnav widget widgetarea widgets".split()
 )
-#: Words in class, id and role attributes that tell the same.
-ASIDE_WORDS = set(
-    "ad ads advert advertisement advertisements adverts advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo "
-    "promotion related replies search share sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
+#: Names that as an id may also come from a heading's words.
+TOPIC_NAMES = set(
+    "advertising consent cookies menu navigation newsletter notices promotion related search share sharing social sponsor subscription".split()
 )
-HEADER_WORDS = {"header", "masthead"}
-NAME = re.compile(r"[a-z]+")
+HEADER_NAMES = set("header masthead siteheader".split())
+NO_SEPARATORS = str.maketrans("", "", "-_")
 SPREAD = 1.0
 
 
+def has_aside_name(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> bool:
+    """Whether role, class or id say that the element holds no article text."""
+    if tag in HEADINGS:
+        return False
+    for name, value in attrs:
+        if name == "hidden":
+            return True
+        if name == "role" and not ASIDE_ROLES.isdisjoint((value or "").lower().split()):
+            return True
+        if name in ("class", "id"):
+            names = (value or "").lower().translate(NO_SEPARATORS).split()
+            if not ASIDE_NAMES.isdisjoint(names) or (not in_main and not HEADER_NAMES.isdisjoint(names)):
+                return True
+            if not TOPIC_NAMES.isdisjoint(names) and (name == "class" or not (in_main or tag == "section")):
+                return True
+    return False
+
+
+@dataclass
+class Aside:
+    """An element that looks like a menu, an advert or the like, and what lies in it."""
+
+    parent: int
+    #: Articles and main parts around it.
+    depth: int = 0
+    #: Articles and main parts in it, and whether a main part is among them.
+    articles: int = 0
+    has_main: bool = False
+    #: Characters in paragraphs.
+    chars: int = 0
+
+
+@dataclass
+class Element:
+    tag: str
+    #: The innermost aside around the text, 0 for none; -1 where text is not read.
+    aside: int = 0
+    region: tuple[bool, int] = (False, 0)
+    #: Articles and main parts around the text.
+    depth: int = 0
+    in_paragraph: bool = False
+    in_link: bool = False
+
+
 class PageLines(HTMLParser):
     """Lines of a page outside its menus and the like: text, tags and region."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[bool, int]]] = []
-        self._open: list[tuple[str, bool, tuple[bool, int]]] = []
-        self._text: list[str] = []
-        self._tags = self._regions = 0
-
-    def _here(self) -> tuple[bool, tuple[bool, int]]:
-        return self._open[-1][1:] if self._open else (False, (False, 0))
+        self._cut: list[tuple[list[tuple[int, str]], int, tuple[bool, int]]] = []
+        self._open = [Element("")]
+        self._asides = [Aside(-1)]
+        self._text: list[tuple[int, str]] = []
+        self._tags = self._regions = self._chars = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.lines.append((text, self._tags, self._here()[1]))
+        if self._text:
+            self._cut.append((self._text, self._tags, self._open[-1].region))
         self._text, self._tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self._text.append(" ")
+            self._text.append((0, " "))
         elif tag not in INLINE:
             self._end_line()
         self._tags += 1
         if tag in VOID:
             return
-        if tag == "body" and any(name == "head" for name, *_ in self._open):
-            self._open.clear()  # the head was never closed
-        aside, region = self._here()
-        in_main = region[0]
+        if tag == "body" and any(element.tag == "head" for element in self._open):
+            del self._open[1:]  # the head was never closed
+        around = self._open[-1]
+        here = replace(around, tag=tag)
+        in_main = around.region[0]
         if tag in MAIN or (tag in CONTAINERS and not in_main):
             self._regions += 1
-            region = (in_main or tag in MAIN, self._regions)
-        if not aside:
-            aside = tag in ASIDE_TAGS or (tag == "header" and not in_main)
-            if not aside and tag not in MAIN and tag not in ("html", "body"):
-                said = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-                words = set(NAME.findall(said.lower())) if said else set()
-                aside = bool(words & ASIDE_WORDS) or (not in_main and bool(words & HEADER_WORDS))
-                aside = aside or any(name == "hidden" for name, _ in attrs)
-        self._open.append((tag, aside, region))
+            here.region = (in_main or tag in MAIN, self._regions)
+        here.in_paragraph |= tag == "p"
+        here.in_link |= tag == "a"
+        if tag in UNREAD_TAGS:
+            here.aside = -1
+        elif here.aside >= 0:
+            if tag in MAIN:
+                here.depth += 1
+                self._asides[here.aside].articles += 1
+                self._asides[here.aside].has_main |= tag == "main"
+            elif tag not in ("html", "body") and (
+                tag in ASIDE_TAGS or (tag == "header" and not in_main) or has_aside_name(tag, attrs, in_main)
+            ):
+                self._asides.append(Aside(here.aside, here.depth))
+                here.aside = len(self._asides) - 1
+        self._open.append(here)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_line()
         self._tags += 1
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
+        for depth in range(len(self._open) - 1, 0, -1):
+            if self._open[depth].tag == tag:
                 del self._open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._here()[0]:
-            self._text.append(data)
+        here = self._open[-1]
+        if here.aside < 0:
+            return
+        self._text.append((here.aside, data))
+        n = len(data.strip())
+        if here.in_paragraph:
+            self._asides[here.aside].chars += n
+        # Text outside paragraphs counts as much where nothing speaks against it.
+        if here.in_paragraph or not (here.aside or here.in_link):
+            self._chars += n
+
+    def _dropped(self) -> list[bool]:
+        """Whether each aside is one: not if the page's article or most of its text is in it.
+
+        Comments and teasers are often articles too, or longer than the text they stand by, so an
+        aside with an article or main part beside it stays one, unless it holds the main part.
+        """
+        beside, dropped = [0], [False]
+        for aside in self._asides[1:]:
+            beside.append(beside[aside.parent] + self._asides[aside.parent].articles)
+        for aside in reversed(self._asides[1:]):
+            around = self._asides[aside.parent]
+            around.chars += aside.chars
+            around.has_main |= aside.has_main
+        holds_article = [aside.articles > 0 for aside in self._asides]
+        for i in range(len(self._asides) - 1, 0, -1):
+            holds_article[self._asides[i].parent] |= holds_article[i]
+        for i, aside in enumerate(self._asides[1:], 1):
+            alone = beside[i] == aside.depth
+            holds_text = holds_article[i] or 2 * aside.chars > self._chars
+            dropped.append(dropped[aside.parent] or not (aside.has_main or (alone and holds_text)))
+        return dropped
 
     def close(self) -> None:
         super().close()
         self._end_line()
+        dropped = self._dropped()
+        for parts, tags, region in self._cut:
+            text = " ".join("".join(part for aside, part in parts if not dropped[aside]).split())
+            if text:
+                self.lines.append((text, tags, region))
 
 
 def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:

@@ -192,6 +192,17 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert page_text.main_text(plain).endswith("matter.\nOk.")
 
 
+def test_names_that_only_mention_an_aside_drop_nothing():
+    text = "<p>A paragraph of the article that is long enough to matter.</p>"
+    for name in ("content with-sidebar", "no-sidebar", "sidebar"):
+        assert page_text.main_text(f'<div class="{name}"><article>{text}</article></div>').endswith("matter.")
+        assert page_text.main_text(f'<div class="{name}">{text}</div><div>Imprint</div>').startswith("A paragraph")
+    headed = f'<article>{text}<section id="related-work"><h2 id="social-impact">Impact</h2>{text}</section></article>'
+    assert page_text.main_text(headed).split("\n")[1:] == ["Impact", "A paragraph of the article that is long enough to matter."]
+    replies = f'<main><article>{text}</article><div class="related-posts"><article>{text * 3}</article></div></main>'
+    assert page_text.main_text(replies).count("matter") == 1
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_mined_ones(spark):
     urls = [None, "no scheme", "http://A.example.NET/en/1?x#y", "http://example.net/de/", "https://b.org/fr/", "http://net", "x://spam.io/win/7"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
