@@ -2,8 +2,9 @@
 
 The parser's events are cut into lines, one per block element. A line's ratio is its text divided
 by the tags in it; the ratios are smoothed along the page, so that a short paragraph among long
-ones counts as text. Lines above a threshold mark content, and the regions (article, main part or
-innermost container) in which they lie are taken in full. Menus, forms, adverts and the like are
+ones counts as text. Lines above a threshold mark content, and the smallest part of the page around the
+regions (article, main part or innermost container) in which they lie is taken in full. So are all
+articles if one is, and on pages without any, every line elsewhere that is more than links. Menus, forms, adverts and the like are
 known by their element, role, whole class names or id, and never taken unless the article itself is
 in them.
 """
@@ -25,7 +26,7 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time "
     "tt u var wbr".split()
 )
-CONTAINERS = set("body div section td".split())
+CONTAINERS = set("body div section".split())
 MAIN = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is no part of the page as it is read.
@@ -97,16 +98,18 @@ class Element:
 
 
 class PageLines(HTMLParser):
-    """Lines of a page outside its menus and the like: text, tags and region."""
+    """Lines of a page outside its menus and the like: text, tags, region and whether all of it is links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[bool, int]]] = []
-        self._cut: list[tuple[list[tuple[int, str]], int, tuple[bool, int]]] = []
+        self.lines: list[tuple[str, int, tuple[bool, int], bool]] = []
+        #: The region around each region; the first is the whole page.
+        self.around = [0]
+        self._cut: list[tuple[list[tuple[int, bool, str]], int, tuple[bool, int]]] = []
         self._open = [Element("")]
         self._asides = [Aside(-1)]
-        self._text: list[tuple[int, str]] = []
-        self._tags = self._regions = self._chars = 0
+        self._text: list[tuple[int, bool, str]] = []
+        self._tags = self._chars = 0
 
     def _end_line(self) -> None:
         if self._text:
@@ -115,7 +118,7 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self._text.append((0, " "))
+            self._text.append((0, True, " "))
         elif tag not in INLINE:
             self._end_line()
         self._tags += 1
@@ -126,9 +129,9 @@ class PageLines(HTMLParser):
         around = self._open[-1]
         here = replace(around, tag=tag)
         in_main = around.region[0]
-        if tag in MAIN or (tag in CONTAINERS and not in_main):
-            self._regions += 1
-            here.region = (in_main or tag in MAIN, self._regions)
+        if not in_main and (tag in MAIN or tag in CONTAINERS):
+            self.around.append(around.region[1])
+            here.region = (tag in MAIN, len(self.around) - 1)
         here.in_paragraph |= tag == "p"
         here.in_link |= tag == "a"
         if tag in UNREAD_TAGS:
@@ -158,7 +161,7 @@ class PageLines(HTMLParser):
         here = self._open[-1]
         if here.aside < 0:
             return
-        self._text.append((here.aside, data))
+        self._text.append((here.aside, here.in_link, data))
         n = len(data.strip())
         if here.in_paragraph:
             self._asides[here.aside].chars += n
@@ -193,9 +196,12 @@ class PageLines(HTMLParser):
         self._end_line()
         dropped = self._dropped()
         for parts, tags, region in self._cut:
-            text = " ".join("".join(part for aside, part in parts if not dropped[aside]).split())
+            kept = [(in_link, part) for aside, in_link, part in parts if not dropped[aside]]
+            text = " ".join("".join(part for _, part in kept).split())
             if text:
-                self.lines.append((text, tags, region))
+                links = any(in_link and part.strip() for in_link, part in kept)
+                only_links = links and not any(c.isalnum() for in_link, part in kept if not in_link for c in part)
+                self.lines.append((text, tags, region, only_links))
 
 
 def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
@@ -206,6 +212,21 @@ def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return np.convolve(padded, weights, "valid") / np.convolve(np.pad(np.ones(len(ratios)), reach), weights, "valid")
 
 
+def within_common(around: list[int], regions: set[int]) -> list[bool]:
+    """For each region, whether it lies in the smallest one around all of ``regions``.
+
+    ``around`` names the region around each; outer ones come first.
+    """
+    common, *others = regions
+    for other in others:
+        while common != other:
+            common, other = min(common, other), around[max(common, other)]
+    within = [common == 0]
+    for i in range(1, len(around)):
+        within.append(i == common or within[around[i]])
+    return within
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if there is none."""
     page = PageLines()
@@ -213,13 +234,17 @@ def main_text(html: str | None) -> str:
     page.close()
     if not page.lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in page.lines]))
+    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, *_ in page.lines]))
     # Two clusters: from half the highest ratio upwards, or what is above the average if that is less.
     content = ratios >= min(ratios.max() / 2, ratios.mean())
-    regions = {region for (_, _, region), chosen in zip(page.lines, content, strict=True) if chosen}
-    if any(region[0] for region in regions):
-        regions = {region for region in regions if region[0]}
-    return "\n".join(text for text, _, region in page.lines if region in regions)
+    regions = {line[2] for line, chosen in zip(page.lines, content, strict=True) if chosen}
+    has_article = any(in_main for in_main, _ in regions)
+    within = within_common(page.around, {region for in_main, region in regions if in_main or not has_article})
+    return "\n".join(
+        text
+        for text, _, (in_main, region), only_links in page.lines
+        if within[region] or in_main or not (has_article or only_links)
+    )
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -203,6 +203,18 @@ def test_names_that_only_mention_an_aside_drop_nothing():
     assert page_text.main_text(replies).count("matter") == 1
 
 
+def test_short_lines_beside_long_paragraphs_are_kept():
+    long = "word " * 160
+    paragraphs = f"<p>{long}</p>" * 3
+    assert page_text.main_text(f"<main><h1>A title of its own</h1><article>{paragraphs}</article></main>").startswith("A title of its own\nword")
+    short = "<div><h1>Title</h1></div>", "<table><tr><td>cell</td></tr></table>", "<section><ul><li>item</li></ul></section>", "<div><p>Short.</p></div>"
+    page = f"<body><div><a href=x>Home</a> | <a href=y>News</a></div><div>{short[0]}<div>{paragraphs}</div>{''.join(short[1:])}</div>"
+    lines = page_text.main_text(page).split("\n")
+    assert [line for line in lines if line != long.strip()] == ["Title", "cell", "item", "Short."]
+    both = page_text.main_text(f"<div><article>{paragraphs}</article></div><div><article><p>Brief.</p></article></div>")
+    assert both.endswith("\nBrief.")
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_mined_ones(spark):
     urls = [None, "no scheme", "http://A.example.NET/en/1?x#y", "http://example.net/de/", "https://b.org/fr/", "http://net", "x://spam.io/win/7"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
