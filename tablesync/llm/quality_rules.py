@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SPACE = " \t\n\x0b\f\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+#: Letters of scripts that put no spaces between words.
+UNSPACED_PATTERN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
 WINDOW = 8
 
 
@@ -48,6 +50,12 @@ def count_symbols(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(bare)).cast("long")
 
 
+def count_unspaced(text: Column) -> Column:
+    """Letters of scripts that put no spaces between words."""
+    text = F.coalesce(text, F.lit(""))
+    return (F.char_length(text) - F.char_length(F.regexp_replace(text, UNSPACED_PATTERN, ""))).cast("long")
+
+
 def count_repeated_words(words: Column, window: int = WINDOW) -> Column:
     """Words covered by runs of ``window`` words that occur twice or more in the text.
 
@@ -96,7 +104,10 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_symbols": lambda text, words: count_symbols(text),
     "n_dup_lines": lambda text, words: count_repeated_lines(text),
     "n_repeat_words": lambda text, words: count_repeated_words(words),
+    "n_unspaced": lambda text, words: count_unspaced(text),
 }
+#: Those that are reported; the others only help to judge.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -115,7 +126,12 @@ BASE_RULES = (
 )
 #: Wide limits, meant for markup, encoded data and listings rather than for unusual prose.
 SHAPE_RULES = (
-    Rule("word_length", ("word_chars", "n_words"), lambda chars, n: (chars < 2 * n) | (chars > 25 * n)),
+    # Without spaces between words, what stands between two spaces is a phrase or a line of any length.
+    Rule(
+        "word_length",
+        ("word_chars", "n_words", "n_unspaced"),
+        lambda chars, n, unspaced: (chars < 2 * n) | ((chars > 25 * n) & (2 * unspaced <= chars)),
+    ),
     # A table with one short word to a cell has a separator for every four or five characters.
     Rule("symbols", ("n_symbols", "word_chars"), lambda symbols, chars: 4 * symbols > chars),
     Rule("repeated_lines", ("n_dup_lines", "n_words"), lambda lines, n: 5 * lines > n),
@@ -153,10 +169,10 @@ def first_broken_rule(rules: Sequence[Rule], measure: Callable[[str], Column]) -
     return verdict
 
 
-def measure_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``doc_id`` and every measure of each document. A NULL text has no words."""
+def measure_documents(docs: DataFrame, text_col: str = "text", measures: Sequence[str] = REPORTED) -> DataFrame:
+    """``doc_id`` and the named measures of each document. A NULL text has no words."""
     worded = docs.select("doc_id", F.col(text_col).alias("text"), split_words(F.col(text_col)).alias("words"))
-    return worded.select("doc_id", *(f(F.col("text"), F.col("words")).alias(name) for name, f in MEASURES.items()))
+    return worded.select("doc_id", *(MEASURES[m](F.col("text"), F.col("words")).alias(m) for m in measures))
 
 
 def filter_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> DataFrame:
@@ -174,7 +190,7 @@ def filter_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: s
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    measured = measure_documents(docs)
+    measured = measure_documents(docs, measures=list(MEASURES))
     base_failed = first_broken_rule(BASE_RULES, F.col).isNotNull()
     broken = first_broken_rule(order_rules(docs), F.col)
-    return measured.withColumns({"base_failed": base_failed, "kept": broken.isNull()})
+    return measured.select("doc_id", *REPORTED, base_failed.alias("base_failed"), broken.isNull().alias("kept"))

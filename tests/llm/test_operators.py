@@ -265,3 +265,19 @@ def test_tables_are_kept_and_symbol_noise_is_not(spark):
     noise = " ".join(f"wo{i}$$$ rd{i}%%%" for i in range(40))
     docs = spark.createDataFrame([(1, table), (2, noise)], "doc_id BIGINT, text STRING")
     assert [r.doc_id for r in quality_rules.filter_documents(docs).collect()] == [1]
+
+
+def test_scripts_without_spaces_are_kept_and_encoded_data_is_not(spark):
+    # All texts are made up for the test: lines of random letters of each script, and random encoded data.
+    rng = random.Random(11)
+    letters = {
+        "Chinese": range(0x4E00, 0x9000),
+        "Japanese": [*range(0x3042, 0x3094), *range(0x30A2, 0x30F4), *range(0x4E00, 0x5000)],
+        "Thai": range(0x0E01, 0x0E2F),
+        "Lao": range(0x0E94, 0x0E98),
+        "Khmer": range(0x1780, 0x17A3),
+        "encoded": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    }
+    rows = [(name, "\n".join("".join(map(chr, rng.choices(list(a), k=60))) + "。" for _ in range(30))) for name, a in letters.items()]
+    docs = spark.createDataFrame(rows, "doc_id STRING, text STRING")
+    assert {r.doc_id for r in quality_rules.filter_documents(docs).collect()} == set(letters) - {"encoded"}
