@@ -52,12 +52,13 @@ def url_path(url: Column) -> Column:
 def url_tokens(url: Column) -> Column:
     """Distinct tokens: host labels, path segments without digits, and query keys."""
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"\?([^#]*)", 1)
+    segments = F.filter(F.split(url_path(url), r"[/._-]+"), lambda x: ~x.rlike(r"\d"))
     parts = (
         F.transform(F.split(url_host(url), r"\."), lambda x: F.concat(F.lit("host:"), x)),
-        F.transform(F.split(url_path(url), r"[/._-]+"), lambda x: F.concat(F.lit("path:"), x)),
+        F.transform(segments, lambda x: F.concat(F.lit("path:"), x)),
         F.transform(F.split(query, "&"), lambda x: F.concat(F.lit("key:"), F.substring_index(x, "=", 1))),
     )
-    return F.array_distinct(F.filter(F.concat(*parts), lambda x: ~F.endswith(x, F.lit(":")) & ~x.rlike(r"\d")))
+    return F.array_distinct(F.filter(F.concat(*parts), lambda x: ~F.endswith(x, F.lit(":"))))
 
 
 def site_rule(host: Column, path: Column, rules: Sequence[UrlRule] = SITE_RULES) -> Column:

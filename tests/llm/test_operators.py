@@ -227,6 +227,16 @@ def test_urls_are_judged_by_the_longest_rule_then_by_mined_ones(spark):
     assert unlabelled[6]["verdict"] == "allow"
 
 
+def test_hosts_and_query_keys_with_digits_can_be_blocked(spark):
+    # Made-up hosts and keys.
+    bad = [(f"http://casino777.example/{i}", 1) for i in range(30)] + [(f"http://h.example/?win4u={i}", 1) for i in range(30)]
+    labelled = spark.createDataFrame(bad + [(f"http://h.example/{i}", 0) for i in range(60)], "url string, bad int")
+    urls = ["http://casino777.example/new", "http://other.example/?win4u=1", "http://h.example/5"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = by_id(url_filters.filter_urls(pages, labelled), "page_id")
+    assert [found[i]["verdict"] for i in range(3)] == ["block", "block", "allow"]
+
+
 def test_byte_pairs_equal_the_library_on_any_cut():
     whole = byte_pairs.load_ranks(RANKS)
     rng = random.Random(5)
