@@ -70,21 +70,42 @@ def site_rule(host: Column, path: Column, rules: Sequence[UrlRule] = SITE_RULES)
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.8, min_urls: int = 25) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_urls: int = 25) -> DataFrame:
     """Blocking rules as sorted token arrays with their confidence.
 
     ``labelled`` has ``url`` and ``bad`` (0 or 1). Only rules on which a shorter rule is not
     already as sure are kept. Without labelled URLs, or when no combination is sure enough, the
-    result is empty. A combination counts if a ``min_support`` share of the labelled URLs, and at
-    least ``min_urls`` of them, hold it and are bad: fewer prove nothing.
+    result is empty. A combination counts if at least ``min_urls`` bad URLs hold it, however many
+    are labelled: fewer prove nothing.
+
+    Tokens that fewer bad URLs hold are in no such combination. Those that only bad URLs hold are
+    rules by themselves, and no longer one with them is surer. Only the others are combined.
     """
-    baskets = labelled.where(F.col("bad").isNotNull()).select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad") == 1, F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
+    urls = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), (F.col("bad") == 1).alias("bad"))
+    n = urls.count()
+    held = (
+        urls.select(F.explode("tokens").alias("token"), "bad")
+        .groupBy("token")
+        .agg(F.count("*").alias("n_urls"), F.count_if("bad").alias("n_bad"))
+        .where(F.col("n_bad") >= min_urls)
+    )
+    sure = held.where("n_bad = n_urls").select(
+        F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("n_bad") / n).alias("support")
+    )
+    combined = (
+        urls.select("tokens").distinct()
+        .select("tokens", F.explode("tokens").alias("token"))
+        .join(held.where("n_bad < n_urls"), "token")
+        .groupBy("tokens")
+        .agg(F.collect_list("token").alias("items"))
+    )
+    baskets = urls.join(combined, "tokens", "left").select(
+        F.concat(F.coalesce("items", F.array()), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
     )
-    n = baskets.count()
-    support = min(1.0, max(min_support, min_urls / max(n, 1)))
+    # Half a URL less than the count, so that rounding the share cannot ask for one more.
+    support = min(1.0, (min_urls - 0.5) / max(n, 1))
     model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where((F.col("consequent")[0] == BAD) & F.lit(n >= min_urls)).select(
+    rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support"
     )
     numbered = rules.withColumn("rule_id", F.xxhash64("tokens"))
@@ -94,7 +115,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
         "rule_id", "confidence", F.array_remove("tokens", F.col("left_out")).alias("part")
     )
     needless = less.join(shorter, "part").where(F.col("part_confidence") >= F.col("confidence")).select("rule_id").distinct()
-    return numbered.join(needless, "rule_id", "left_anti")
+    return numbered.join(needless, "rule_id", "left_anti").unionByName(sure.withColumn("rule_id", F.xxhash64("tokens")))
 
 
 def index_rules(rules: DataFrame) -> DataFrame:

@@ -237,6 +237,17 @@ def test_hosts_and_query_keys_with_digits_can_be_blocked(spark):
     assert [found[i]["verdict"] for i in range(3)] == ["block", "block", "allow"]
 
 
+def test_as_many_bad_urls_block_a_host_on_a_large_table(spark):
+    # Made-up hosts: one with bad URLs only, one bad just under one path.
+    kinds = "CASE WHEN id < 25 THEN 'spam.example/' WHEN id < 50 THEN 'mixed.example/win/now/' WHEN id < 90 THEN 'mixed.example/now/' "
+    url = F.expr(f"concat('http://', {kinds} WHEN id < 130 THEN 'h.example/win/' ELSE 'h.example/' END, id)")
+    labelled = spark.range(20_000).select(url.alias("url"), (F.col("id") < 50).cast("int").alias("bad"))
+    urls = ["http://spam.example/", "http://mixed.example/win/", "http://mixed.example/now/", "http://h.example/win/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = by_id(url_filters.filter_urls(pages, labelled), "page_id")
+    assert [found[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
+
+
 def test_byte_pairs_equal_the_library_on_any_cut():
     whole = byte_pairs.load_ranks(RANKS)
     rng = random.Random(5)
