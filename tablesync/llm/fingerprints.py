@@ -3,8 +3,9 @@
 Every run of words is hashed once. The top bits of a hash choose its bin, and each bin keeps its
 lowest hash. A bin that got none borrows from another: every bin has a random order of its own in
 which it asks the others, so that two texts with the same filled bins borrow alike and the choice is
-spread evenly over the filled ones. Of each bin only the four lowest bits are stored, as one hex digit.
-Digits of unlike texts agree by chance once in 16 times, which the likeness is corrected for.
+spread evenly over the filled ones. What a bin holds is hashed with the bin's number, so that borrowed
+values differ too, and only the four lowest bits are stored, as one hex digit. Digits of unlike texts
+agree by chance once in 16 times, which the likeness is corrected for.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def lowest_per_bin(hashes: Column) -> Column:
 
 
 def fill(bins: Column) -> Column:
-    """Hex digit of every bin; empty ones take that of the first filled bin in their own order."""
+    """Hex digit of every bin; empty ones take the value of the first filled bin in their own order."""
     low = (1 << (64 - BIN_BITS)) - 1
 
     def digits(held: Column) -> Column:
@@ -59,11 +60,12 @@ def fill(bins: Column) -> Column:
             def in_order(value: Column, other: Column) -> Column:
                 return F.when(value.isNotNull(), F.struct(F.xxhash64(other, at), value.alias("value")))
 
-            return F.coalesce(own, *asked, F.array_min(F.transform(held, in_order))["value"])
+            taken = F.coalesce(own, *asked, F.array_min(F.transform(held, in_order))["value"])
+            return F.hex(F.xxhash64(taken, at).bitwiseAND(15))
 
         return F.transform(held, digit)
 
-    kept = F.transform(bins, lambda value: F.when(value.bitwiseAND(low) != low, F.hex(value.bitwiseAND(15))))
+    kept = F.transform(bins, lambda value: F.when(value.bitwiseAND(low) != low, value))
     return let(kept, digits)
 
 
@@ -96,7 +98,8 @@ def likeness(left: str | Column, right: str | Column) -> Column:
     left, right = (F.col(c) if isinstance(c, str) else c for c in (left, right))
     agree = F.size(F.array_remove(F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a == b), False))
     corrected = F.greatest((agree / BINS - 1 / 16) / (1 - 1 / 16), F.lit(0.0))
-    return F.when(left == right, 1.0).when((left == "") | (right == ""), 0.0).otherwise(corrected)
+    known = left.isNotNull() & right.isNotNull()
+    return F.when(left == right, 1.0).when((left == "") | (right == ""), 0.0).when(known, corrected)
 
 
 def fingerprint_documents(docs: DataFrame, text_col: str = "text", into: str = "fingerprint") -> DataFrame:

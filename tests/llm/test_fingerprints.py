@@ -49,12 +49,14 @@ def test_lowest_hash_of_every_bin(spark):
 
 
 def test_empty_bins_borrow_evenly(spark):
-    """With two filled bins, about half of all others take each."""
+    """Of two filled bins, one differs between two texts: about half of all empty ones feel it."""
     bins = [((i - BINS // 2 + 1) << 56) - 1 for i in range(BINS)]
     bins[10], bins[200] = ((10 - BINS // 2) << 56) + 3, ((200 - BINS // 2) << 56) + 12
-    digits = spark.createDataFrame([(bins,)], "b array<long>").select(fingerprints.fill(F.col("b"))).first()[0]
-    assert digits[10] == "3" and digits[200] == "C" and set(digits) == {"3", "C"}
-    assert 90 < digits.count("3") < 166
+    other = bins[:10] + [bins[10] + 1] + bins[11:]
+    df = spark.createDataFrame([(bins,), (other,)], "b array<long>").select(fingerprints.fill(F.col("b")))
+    a, b = (r[0] for r in df.collect())
+    # Of the half that took the changed value, one in 16 has the same digit by chance.
+    assert 0.43 < sum(x == y for x, y in zip(a, b)) / BINS < 0.63
 
 
 def test_odd_texts(spark):
