@@ -27,7 +27,7 @@ from tablesync.session import scratch_path
 #: Raw ids in one shard, unless a single document has more.
 SHARD_BYTES = 8 << 20
 #: Words whose ids a worker remembers; when there are more it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 
 SHARD_SCHEMA = (
     "shard string, part int, n_ids long, first_key long, last_key long, keys binary, offsets binary, "
