@@ -91,7 +91,7 @@ def sign_documents(docs: DataFrame, shingle_size: int, text_col: str = "text") -
                 rows.append(row)
                 sets.append(shingles)
                 held += len(shingles)
-                if held > 1 << 18:  # small enough for the processor's cache
+                if held > 1 << 16:  # small enough for the processor's cache
                     flush()
                     rows, sets, held = [], [], 0
             flush()

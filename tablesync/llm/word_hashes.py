@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Odd, so that powers have inverses modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text hashed in one go; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -36,7 +36,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse, at least ``size`` of each."""
-    return _powers(1 << max(21, (size - 1).bit_length()))
+    return _powers(1 << max(17, (size - 1).bit_length()))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
