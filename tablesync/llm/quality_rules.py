@@ -144,9 +144,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str =
 
     The sample decides only in which order rules are tried, never what they reject.
     """
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows).cache()
+    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows)
+    words = sample.select("text", split_words(F.col("text")).alias("words")).cache()
     try:
-        words = sample.select("text", split_words(F.col("text")).alias("words")).cache()
         n = words.count()
         if not n:
             return list(rules)
@@ -158,7 +158,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str =
             gain[rule.name] = (hits + 0.5) / (n + 1) / (time.perf_counter() - start)
         return sorted(rules, key=lambda rule: -gain[rule.name])
     finally:
-        sample.unpersist()
+        words.unpersist()
 
 
 def first_broken_rule(rules: Sequence[Rule], measure: Callable[[str], Column]) -> Column:
@@ -190,7 +190,13 @@ def filter_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: s
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    measured = measure_documents(docs, measures=list(MEASURES))
-    base_failed = first_broken_rule(BASE_RULES, F.col).isNotNull()
-    broken = first_broken_rule(order_rules(docs), F.col)
+    worded = docs.select("doc_id", "text", split_words(F.col("text")).alias("words"))
+    measured = worded.select("doc_id", "text", *(MEASURES[m](F.col("text"), F.col("words")).alias(m) for m in REPORTED))
+
+    def measure(name: str) -> Column:
+        """What is reported is there already; anything else is measured only where no earlier rule has decided."""
+        return F.col(name) if name in REPORTED else MEASURES[name](F.col("text"), F.lit(None))
+
+    base_failed = first_broken_rule(BASE_RULES, measure).isNotNull()
+    broken = first_broken_rule(order_rules(docs), measure)
     return measured.select("doc_id", *REPORTED, base_failed.alias("base_failed"), broken.isNull().alias("kept"))
