@@ -10,11 +10,11 @@ agree by chance once in 16 times, which the likeness is corrected for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.quality_rules import let, split_words
+
 #: Words hashed together.
 SHINGLE_WORDS = 5
 #: Hex digits of a fingerprint. With so many, likenesses stray by about 0.03 (one standard deviation).
@@ -24,16 +24,6 @@ BINS = 1 << BIN_BITS
 ASKED = 32
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def words(text: Column) -> Column:
-    """Words of a text: what lies between white space (blanks and the controls from tab to carriage return)."""
-    return F.array_remove(F.split(text, "[ \t-\r]+"), "")
-
-
 def lowest_per_bin(hashes: Column) -> Column:
     """The lowest of ``hashes`` in each of all bins, in order; bins without any hold their highest number."""
     highest = F.array(*(F.lit(((i - BINS // 2 + 1) << (64 - BIN_BITS)) - 1) for i in range(BINS)))
@@ -86,7 +76,7 @@ def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Colum
         return F.when(F.size(found) == 0, "").otherwise(F.array_join(fill(lowest_per_bin(hashes(found))), ""))
 
     text = F.col(text) if isinstance(text, str) else text
-    return let(words(F.lower(F.coalesce(text, F.lit("")))), digits)
+    return let(split_words(F.lower(text)), digits)
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
