@@ -1,6 +1,6 @@
 """The retail jobs, each ``job(spark, base_dir) -> DataFrame`` over a folder of feeds."""
 
-from tablesync.plans import assortment, cases, history, layout, models, products, receipts, validation
+from tablesync.plans import assortment, cases, history, layout, models, products, receipts, sales, validation
 
 #: Jobs that read only the feeds in ``base_dir`` (and the shared scratch folder for staging).
 JOBS = {
@@ -24,6 +24,9 @@ JOBS = {
     "cases_close_from_checks": cases.cases_close_from_checks,
     "checks_orphan_report": cases.checks_orphan_report,
     "lost_sales_by_shop_month": cases.lost_sales_by_shop_month,
+    "cases_lost_sales_from_tills": sales.cases_lost_sales_from_tills,
+    "cases_open_from_sales": sales.cases_open_from_sales,
+    "sales_summary_by_rounds": sales.sales_summary_by_rounds,
     "case_duration_model": models.case_duration_model,
     "stockout_risk_model": models.stockout_risk_model,
     "conform_columns": validation.conform_columns,
