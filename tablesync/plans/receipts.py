@@ -112,7 +112,7 @@ def reload_day(table: ColumnarTable, lines: DataFrame, day: dt.date | str) -> No
     prepared = table.prepare(fresh, validate=False).withColumn(table.month_column, month_text(day_lit, table.month_format))
     month = table.month_of(day)
     kept = table.read(with_month=True).where((F.col(table.month_column) == month) & (F.col(DATE_COLUMN) != day_lit))
-    table.replace_months(kept.unionByName(prepared), [month])
+    table.replace_months(kept.unionByName(prepared, allowMissingColumns=True), [month])
 
 
 def reload_late_days(table: ColumnarTable, lines: DataFrame, since) -> None:
@@ -135,7 +135,7 @@ def reload_late_days(table: ColumnarTable, lines: DataFrame, since) -> None:
     months = days.select(month.alias(table.month_column)).distinct()
     stored = table.read(with_month=True).join(months, table.month_column, "left_semi")
     kept = stored.join(days, DATE_COLUMN, "left_anti")
-    table.replace_months(kept.unionByName(prepared))
+    table.replace_months(kept.unionByName(prepared, allowMissingColumns=True))
 
 
 def finished_months(spark: SparkSession, progress_path: str) -> set[str]:

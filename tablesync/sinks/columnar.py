@@ -7,9 +7,11 @@ order inside each month makes Parquet's min/max statistics skip row groups.
 Loads validate first (an unknown mode, a partition column that is not a DATE
 or a NULL date or timestamp raise before anything is touched), fill NULLs
 with type defaults (the store has no nullable columns) and cast to store
-types.  Month replacement goes through a recorded, staged copy and Spark's
-dynamic partition overwrite: a stop in the middle is made good by the next
-read or write of the table, and a rerun replaces rather than doubles.
+types.  Every load is a folder of its own within its months, written and
+committed by Spark, so a load that is repeated under its name replaces itself.
+Whole months are replaced through a staged copy with a note beside it: while
+the note stands, reads take those months from the copy, and the next writer
+completes what was stopped.  Reads never write.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ from tablesync.operators.prepare import (
 from tablesync.session import hadoop_fs, path_exists, remove_own_path
 
 MODES = ("append", "recreate", "create")
+#: Folder (and column) that tells the loads of a month apart.
+LOAD = "load"
 
 
 def monthly_layout(df: DataFrame, date_column: str, keys: Sequence[str] | None = None,
@@ -87,26 +92,41 @@ class ColumnarTable:
         self.keys = list(keys) if keys else None
         self.month_column = month_column
         self.month_format = month_format
-        self._added: list[str] = []
+        self._replaced: list[str] = []
 
     # ------------------------------------------------------------ state
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path) or bool(self._unfinished())
 
     def _stored_schema(self) -> T.StructType:
-        inferred = self.spark.read.parquet(self.path).schema
-        fields = [f for f in inferred.fields if f.name != self.month_column]
-        return T.StructType(fields + [T.StructField(self.month_column, T.StringType())])
+        swap = next((swap for swap in self._unfinished().values() if swap["whole"]), None)
+        stored = T.StructType.fromJson(json.loads(swap["schema"])) if swap else self.spark.read.parquet(self.path).schema
+        own = [T.StructField(name, T.StringType()) for name in (self.month_column, LOAD)]
+        return T.StructType([f for f in stored.fields if f.name not in (self.month_column, LOAD)] + own)
+
+    def _stored(self) -> DataFrame:
+        """All rows with their month and load; months of an unfinished replacement come from its copy."""
+        while True:
+            swaps = self._unfinished()
+            schema = self._stored_schema()
+            copies = [self.spark.read.schema(schema).parquet(f"{staged}/rows") for staged in swaps]
+            if not any(swap["whole"] for swap in swaps.values()):
+                months = sorted({month for swap in swaps.values() for month in swap["months"]})
+                table = self.spark.read.schema(schema).parquet(self.path)
+                copies.append(table.where(~F.col(self.month_column).isin(months)) if months else table)
+            # A replacement that began or ended while the files were listed may have moved some.
+            if self._unfinished().keys() == swaps.keys():
+                return reduce(DataFrame.unionByName, copies)
 
     def read(self, where: Column | None = None, date_from=None, date_to=None, with_month: bool = False) -> DataFrame:
         """The stored rows, optionally filtered; nothing is cached.
 
         A date range filters ``date_column`` (pushed into the Parquet scan) and
         the month folders (partition pruning), so only matching months are read.
+        ``with_month`` adds the month and the name of the load that brought the row.
         """
-        self.finish_swaps()
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        df = self._stored()
         d = F.col(self.date_column)
         if date_from is not None:
             df = df.where((d >= F.lit(date_from).cast("date")) & (F.col(self.month_column) >= month_text(F.lit(date_from).cast("date"), self.month_format)))
@@ -114,7 +134,7 @@ class ColumnarTable:
             df = df.where((d <= F.lit(date_to).cast("date")) & (F.col(self.month_column) <= month_text(F.lit(date_to).cast("date"), self.month_format)))
         if where is not None:
             df = df.where(where)
-        return df if with_month else df.drop(self.month_column)
+        return df if with_month else df.drop(self.month_column, LOAD)
 
     # ------------------------------------------------------------ preparing rows
 
@@ -134,18 +154,16 @@ class ColumnarTable:
             require_no_temporal_nulls(df)
         return coerce_columnar_types(fill_type_defaults(df, validate=False))
 
-    def _sort_keys(self, df: DataFrame) -> list[str]:
-        return self.keys or [c for c in df.columns if c != self.month_column]
-
-    def laid_out(self, prepared: DataFrame) -> DataFrame:
-        """Prepared rows with their month, in the table's physical order."""
-        return monthly_layout(prepared, self.date_column, self._sort_keys(prepared), self.month_column, self.month_format)
+    def _write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        """Write rows with their month and load in the table's physical order; ``overwrite`` replaces equal loads only."""
+        keys = [quoted(c) for c in self.keys or [c for c in rows.columns if c not in (self.month_column, LOAD)]]
+        month, load = quoted(self.month_column), quoted(LOAD)
+        rows.repartitionByRange(month, *keys).sortWithinPartitions(month, load, *keys).write.partitionBy(
+            self.month_column, LOAD
+        ).option("partitionOverwriteMode", "dynamic").mode(mode).parquet(path)
 
-    def _write(self, laid_out: DataFrame, mode: str, path: str | None = None) -> None:
-        writer = laid_out.write.partitionBy(self.month_column).mode(mode)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path or self.path)
+    def _placed(self, prepared: DataFrame, load: str) -> DataFrame:
+        return prepared.withColumn(self.month_column, month_text(quoted(self.date_column), self.month_format)).withColumn(LOAD, F.lit(load))
 
     # ------------------------------------------------------------ loads
 
@@ -167,38 +185,17 @@ class ColumnarTable:
             raise TableExistsError(f"table {self.path} already exists")
         prepared = self.prepare(df, validate=False)
         if mode == "recreate":
-            with_month = monthly_layout(prepared, self.date_column, self._sort_keys(prepared), self.month_column, self.month_format)
-            self._swap(with_month, whole=True)
-            return
-        if self.exists():
-            # Like any append, keep only the columns the table already has.
-            stored = [f.name for f in self._stored_schema().fields if f.name != self.month_column]
-            prepared = conform_columns(prepared, stored)
-        self._write(self.laid_out(prepared), "append")
+            self._swap(self._placed(prepared, uuid.uuid4().hex), whole=True)
+        else:
+            self.add(prepared, uuid.uuid4().hex)
 
-    def add_once(self, df: DataFrame, load_id: str) -> None:
-        """Append ``df`` (prepared rows) under an id; an id that is in the table already adds nothing.
-
-        The files are written beside the table, recorded there and then moved into its months. A load
-        stopped before its record is not in the table and can be repeated; one stopped after it is
-        completed by the next read or write.
-        """
+    def add(self, prepared: DataFrame, load: str) -> None:
+        """Append prepared rows as the load of that name, in place of an earlier one of the same name and months."""
         self.finish_swaps()
-        record = f"{self._swap_root}/{load_id}"
-        if path_exists(self.spark, f"{record}/done"):
-            return
         if self.exists():
-            df = conform_columns(df, [f.name for f in self._stored_schema().fields if f.name != self.month_column])
-        attempt = uuid.uuid4().hex
-        self._write(self.laid_out(df), "errorifexists", f"{record}/{attempt}")
-        self._note(record, "ready", {"added": attempt})
-        self.finish_swaps()
-        self._added.append(load_id)
-
-    def forget_earlier_loads(self) -> None:
-        """Remove the records of all loads but the last that this object added; those can't be repeated any more."""
-        while len(self._added) > 1:
-            remove_own_path(self.spark, f"{self._swap_root}/{self._added.pop(0)}")
+            # Like any append, keep only the columns the table already has.
+            prepared = conform_columns(prepared, [f.name for f in self._stored_schema().fields if f.name not in (self.month_column, LOAD)])
+        self._write(self._placed(prepared, load), self.path, "overwrite")
 
     def month_of(self, day: dt.date) -> str:
         """The month folder's value for a date."""
@@ -208,9 +205,10 @@ class ColumnarTable:
         """Replace ``months`` with the rows given for them (stored form, month column included).
 
         Without ``months`` those present in the rows are replaced; a month named without rows
-        becomes empty. All rows are written beside the table first and the swap is recorded there.
-        A stop before the record leaves the table as it was; after it, the next read or write of
-        the table completes the swap. One writer at a time may replace parts of a table.
+        becomes empty. Rows keep their load, if they name one. All rows are written beside the table
+        first and then noted there. A stop before the note leaves the table as it was; after it, reads
+        show the new rows and the next writer completes the replacement. One writer at a time may change
+        a table. A read that began before a month was replaced can miss its files and must be repeated.
         """
         self._swap(rows_with_month, months=months)
 
@@ -220,11 +218,16 @@ class ColumnarTable:
 
     def _swap(self, rows: DataFrame, whole: bool = False, months: Sequence[str] | None = None) -> None:
         staged = f"{self._swap_root}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(self.month_column).parquet(f"{staged}/rows")
-        emptied = sorted(set(months or []) - set(self._months_in(f"{staged}/rows")))
-        self._note(staged, "ready", {"whole": whole, "emptied": emptied, "schema": rows.schema.json()})
+        load = F.lit(uuid.uuid4().hex)
+        rows = rows.withColumn(LOAD, F.coalesce(LOAD, load) if LOAD in rows.columns else load)
+        self._write(rows, f"{staged}/rows")
+        months = sorted({*(months or []), *self._folders(f"{staged}/rows", self.month_column)})
+        self._note(staged, "ready", {"whole": whole, "months": months, "schema": rows.schema.json()})
         self.finish_swaps()
-        remove_own_path(self.spark, staged)
+        # Reads that began before now may still use the copy, so it goes with the next replacement.
+        while self._replaced:
+            remove_own_path(self.spark, self._replaced.pop())
+        self._replaced.append(staged)
 
     def _note(self, staged: str, name: str, content: dict) -> None:
         """Write a small file that appears under its name only when it is complete."""
@@ -235,39 +238,38 @@ class ColumnarTable:
         out.close()
         fs.rename(draft, note)
 
-    def finish_swaps(self) -> None:
-        """Complete every recorded swap that is not marked done; doing one twice gives the same table."""
+    def _unfinished(self) -> dict[str, dict]:
+        """Replacements that are noted but not completed, by their folder."""
         if not path_exists(self.spark, self._swap_root):
-            return
+            return {}
         fs, root = hadoop_fs(self.spark, self._swap_root)
-        for status in fs.listStatus(root):
-            staged = status.getPath().toString()
-            if path_exists(self.spark, f"{staged}/done") or not path_exists(self.spark, f"{staged}/ready"):
-                continue
-            swap = json.loads(self.spark.read.text(f"{staged}/ready", wholetext=True).first()[0])
-            if "added" in swap:
-                self._move_in(f"{staged}/{swap['added']}")
-                self._note(staged, "done", {})
-                continue
+        folders = [status.getPath().toString() for status in fs.listStatus(root)]
+        return {
+            staged: json.loads(self.spark.read.text(f"{staged}/ready", wholetext=True).first()[0])
+            for staged in folders
+            if path_exists(self.spark, f"{staged}/ready") and not path_exists(self.spark, f"{staged}/done")
+        }
+
+    def finish_swaps(self) -> None:
+        """Complete every noted replacement; for writers only. Doing one twice gives the same table."""
+        for staged, swap in self._unfinished().items():
             rows = self.spark.read.schema(T.StructType.fromJson(json.loads(swap["schema"]))).parquet(f"{staged}/rows")
-            order = [quoted(c) for c in [self.month_column] + self._sort_keys(rows)]
-            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(self.month_column).mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "static" if swap["whole"] else "dynamic").parquet(self.path)
-            for month in swap["emptied"]:
-                self._set_aside(month)
+            held = set(self._folders(f"{staged}/rows", self.month_column))
+            gone = set(self._folders(self.path, self.month_column)) if swap["whole"] else set(swap["months"])
+            for month in sorted(held | gone):
+                if month in held:
+                    part = rows.where(F.col(self.month_column) == month).drop(self.month_column)
+                    self._write_month(part, month)
+                else:
+                    self._set_aside(month)
             self._note(staged, "done", {})
 
-    def _move_in(self, folder: str) -> None:
-        """Move finished files into the table's months; files moved by an earlier, stopped attempt are there already."""
-        for month in self._months_in(folder):
-            fs, source = hadoop_fs(self.spark, f"{folder}/{self.month_column}={month}")
-            _, target = hadoop_fs(self.spark, f"{self.path}/{self.month_column}={month}")
-            fs.mkdirs(target)
-            for file in fs.listStatus(source):
-                _, moved = hadoop_fs(self.spark, f"{target.toString()}/{file.getPath().getName()}")
-                if not fs.rename(file.getPath(), moved):
-                    raise OSError(f"could not move {file.getPath().toString()} into {self.path}")
+    def _write_month(self, rows: DataFrame, month: str) -> None:
+        """Let Spark put these rows in the place of all that the month holds."""
+        keys = [quoted(c) for c in self.keys or [c for c in rows.columns if c != LOAD]]
+        rows.repartitionByRange(*keys).sortWithinPartitions(quoted(LOAD), *keys).write.partitionBy(LOAD).mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).parquet(f"{self.path}/{self.month_column}={month}")
 
     def _set_aside(self, month: str) -> None:
         """Take a month out of the table; its files stay beside the table."""
@@ -278,27 +280,42 @@ class ColumnarTable:
             fs.rename(source, target)
 
     def months(self) -> list[str]:
-        """The month folders of the table, from the file listing (no data read)."""
-        self.finish_swaps()
-        return self._months_in(self.path)
-
-    def _months_in(self, path: str) -> list[str]:
+        """The months of the table, from the file listing (no data read)."""
+        swaps = self._unfinished()
+        found = set() if any(swap["whole"] for swap in swaps.values()) else set(self._folders(self.path, self.month_column))
+        for staged, swap in swaps.items():
+            found = (found - set(swap["months"])) | set(self._folders(f"{staged}/rows", self.month_column))
+        return sorted(found)
+
+    def _folders(self, path: str, column: str) -> list[str]:
+        """Values of ``column`` that have a folder in ``path``."""
+        if not path_exists(self.spark, path):
+            return []
         fs, jpath = hadoop_fs(self.spark, path)
-        prefix = f"{self.month_column}="
-        return sorted(
-            s.getPath().getName()[len(prefix):] for s in fs.listStatus(jpath)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)
-        )
+        names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+    def _last_batches(self) -> list[str]:
+        """The newest load of every stream, which the stream may repeat after a restart."""
+        newest: dict[str, int] = {}
+        for month in self._folders(self.path, self.month_column):
+            for load in self._folders(f"{self.path}/{self.month_column}={month}", LOAD):
+                if load.startswith("stream-"):
+                    stream, batch = load.rsplit("-", 1)
+                    newest[stream] = max(newest.get(stream, 0), int(batch))
+        return [f"{stream}-{batch}" for stream, batch in newest.items()]
 
     def compact(self) -> None:
-        """Rewrite each month as one key-ordered set of files, rows unchanged.
+        """Rewrite each month as one key-ordered load, rows unchanged.
 
-        Months are rewritten one at a time, so scratch space stays bounded by
-        the largest month and a stop leaves every month either as before or
-        fully rewritten.
+        The last batch of every stream keeps its place, so that the stream can repeat it. Months are
+        rewritten one at a time, so scratch space stays bounded by the largest month and a stop
+        leaves every month either as before or fully rewritten.
         """
+        self.finish_swaps()
+        own = F.when(F.col(LOAD).isin(self._last_batches()), F.col(LOAD))
         for month in self.months():
-            self.replace_months(self.read(with_month=True).where(F.col(self.month_column) == F.lit(month)))
+            self.replace_months(self._stored().where(F.col(self.month_column) == month).withColumn(LOAD, own))
 
     def month_counts(self) -> DataFrame:
         return self.read(with_month=True).groupBy(self.month_column).count()

@@ -1,6 +1,7 @@
 """Stops in the middle of a replacement, repeated rounds and refused loads lose and double nothing."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ def stop(*args, **kwargs):
     raise Stopped
 
 
-def test_a_swap_stopped_before_it_began_is_completed_by_the_next_read(loaded, monkeypatch):
+def test_a_stopped_replacement_is_read_from_its_copy_and_completed_by_the_next_writer(loaded, monkeypatch):
     table, lines = loaded
     before = table.read().count()
     month = table.months()[0]
@@ -38,38 +39,40 @@ def test_a_swap_stopped_before_it_began_is_completed_by_the_next_read(loaded, mo
     monkeypatch.setattr(ColumnarTable, "finish_swaps", stop)
     with pytest.raises(Stopped):
         table.replace_months(half)
+    # Reads complete nothing themselves.
+    assert table.read().count() == expected and month in table.months()
     monkeypatch.setattr(ColumnarTable, "finish_swaps", finish)
-    assert table.read().count() == expected
+    some = table.prepare(receipts.as_receipt_rows(lines.limit(5)))
+    table.add(some, "later")
+    assert not table._unfinished() and table.read().count() == expected + 5
 
 
-def test_a_repeated_stream_batch_adds_nothing_even_after_compaction(loaded):
+def test_a_repeated_stream_batch_replaces_itself_even_after_compaction(loaded):
     table, lines = loaded
     before = table.read().count()
-    batch = table.prepare(receipts.as_receipt_rows(lines.where("line_id % 3 = 0")))
-    table.add_once(batch, "made-up-stream-7")
-    assert table.read().count() == before + batch.count()
-    table.compact()
-    table.add_once(batch, "made-up-stream-7")
-    assert table.read().count() == before + batch.count()
+    batches = [table.prepare(receipts.as_receipt_rows(lines.where(f"line_id % 3 = {i}"))) for i in range(2)]
+    for number, batch in enumerate(batches, start=9):
+        table.add(batch, f"stream-made-up-{number}")
+    expected = before + sum(batch.count() for batch in batches)
+    for _ in range(2):
+        table.add(batches[1], "stream-made-up-10")
+        assert table.read().count() == expected
+        table.compact()
+        loads = table.read(with_month=True).groupBy("month").agg(F.countDistinct("load").alias("n")).agg(F.max("n")).first()[0]
+        assert loads == 2 and table.read().count() == expected
 
 
-def test_a_stream_batch_stopped_while_its_files_move_is_completed_once(loaded, monkeypatch):
+def test_reads_and_a_stream_do_not_disturb_each_other(loaded):
     table, lines = loaded
     before = table.read().count()
-    batch = table.prepare(receipts.as_receipt_rows(lines.where("line_id % 3 = 0")))
-    note = ColumnarTable._note
-
-    def stop_at_done(self, staged, name, content):
-        if name == "done":
-            raise Stopped
-        note(self, staged, name, content)
-
-    monkeypatch.setattr(ColumnarTable, "_note", stop_at_done)
-    with pytest.raises(Stopped):
-        table.add_once(batch, "made-up-stream-8")
-    monkeypatch.setattr(ColumnarTable, "_note", note)
-    table.add_once(batch, "made-up-stream-8")
-    assert table.read().count() == before + batch.count()
+    batch = table.prepare(receipts.as_receipt_rows(lines.limit(50)).coalesce(1))
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(lambda: [table.add(batch, f"stream-made-up-{i}") for i in range(6)])
+        counts = []
+        while not stream.done():
+            counts.append(table.read().count())
+        stream.result()
+    assert all((n - before) % 50 == 0 for n in counts) and table.read().count() == before + 300
 
 
 def test_reloading_a_day_without_lines_removes_its_rows(loaded):
