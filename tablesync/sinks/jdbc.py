@@ -214,8 +214,9 @@ def _on(db: Database, keys: Sequence[str], left: str = "t", right: str = "s") ->
     return " AND ".join(f"{left}.{db.quote(k)} = {right}.{db.quote(k)}" for k in keys)
 
 
-def merge_update_sql(db: Database, table: str, staging: str, keys: Sequence[str], set_sql: Mapping[str, str]) -> str:
-    """UPDATE target rows matched by a staged change; ``set_sql`` values are SQL over ``t.`` and ``s.``.
+def merge_update_sql(db: Database, table: str, staging: str, keys: Sequence[str], set_sql: Mapping[str, str],
+                     where: str | None = None) -> str:
+    """UPDATE target rows matched by a staged change; ``set_sql`` values and ``where`` are SQL over ``t.`` and ``s.``.
 
     Written as ``UPDATE … WHERE EXISTS`` with correlated values, so the
     database walks the target once and finds each change through the
@@ -226,7 +227,8 @@ def merge_update_sql(db: Database, table: str, staging: str, keys: Sequence[str]
         f"{db.quote(c)} = (SELECT {e} FROM {staging} s WHERE {on})" if "s." in e else f"{db.quote(c)} = {e}"
         for c, e in set_sql.items()
     )
-    return f"UPDATE {table} t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {on})"
+    matched = f"{on} AND ({where})" if where else on
+    return f"UPDATE {table} t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {matched})"
 
 
 def merge_cdc_sql(
@@ -305,11 +307,38 @@ def insert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str] | N
     )
 
 
+def insert_computed(df: DataFrame, db: Database, table: str, values: Mapping[str, str], keys: Sequence[str] | None = None,
+                    batch_size: int = 1000, num_partitions: int | None = None) -> int:
+    """Insert a row per row of ``df`` whose columns the database computes, all in one transaction.
+
+    ``values`` maps columns of ``table`` to SQL expressions over the new row ``s``, functions of the
+    database included; other columns get their defaults.  With ``keys``, rows whose computed keys the
+    table holds stay out, so a repeated insert adds nothing; ``df`` should then have one row per key.
+    Returns the number of rows staged.
+    """
+    if missing := set(keys or []) - set(values):
+        raise ValueError(f"no values for the keys {sorted(missing)}")
+    if not db.exists(df.sparkSession, table):
+        raise MissingTableError(f"table {table} does not exist")
+    columns = ", ".join(map(db.quote, values))
+    known = " AND ".join(f"t.{db.quote(key)} = ({values[key]})" for key in keys or [])
+
+    def statements(staging: str) -> list[str]:
+        new = f" WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {known})" if known else ""
+        return [f"INSERT INTO {table} ({columns}) SELECT {', '.join(values.values())} FROM {staging} s{new}"]
+
+    return apply_staged(df, db, statements, batch_size, num_partitions)
+
+
 def upsert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str], order_by: Sequence[str] | None = None,
-                fields: Sequence[str] | None = None, batch_size: int = 1000, num_partitions: int | None = None) -> int:
+                fields: Sequence[str] | None = None, batch_size: int = 1000, num_partitions: int | None = None,
+                rules: Mapping[str, str] | None = None, where: str | None = None) -> int:
     """Update the rows of ``table`` whose ``keys`` match and insert the others, in one transaction.
 
     ``fields`` names the columns to write besides the keys; by default all that both sides share.
+    A matched row takes the new values, except where ``rules`` has an SQL expression for the column, over
+    the stored row ``t`` and the new row ``s``: ``{"n": "t.n + s.n"}`` adds up.  Matched rows for which the
+    SQL condition ``where`` isn't true stay as they are.
     Repeated keys raise unless ``order_by`` picks the highest row of each.  A NULL key matches
     nothing, so its rows are inserted as they are.  Returns the number of rows staged.
     """
@@ -321,9 +350,13 @@ def upsert_rows(df: DataFrame, db: Database, table: str, keys: Sequence[str], or
     by_lower = {c.lower(): c for c in rows.columns}
     own_keys = [by_lower[k.lower()] for k in keys]
     sets = {c: f"s.{db.quote(c)}" for c in rows.columns if c not in own_keys}
+    for column, rule in (rules or {}).items():
+        if by_lower.get(column.lower()) not in sets:
+            raise ValueError(f"there is a rule for {column!r}, which is no column to update")
+        sets[by_lower[column.lower()]] = rule
 
     def statements(staging: str) -> list[str]:
-        update = [merge_update_sql(db, table, staging, own_keys, sets)] if sets else []
+        update = [merge_update_sql(db, table, staging, own_keys, sets, where)] if sets else []
         return [*update, insert_missing_sql(db, table, staging, own_keys, rows.columns)]
 
     return apply_staged(rows, db, statements, batch_size, num_partitions, index_keys=own_keys)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.plans import receipts
 from tablesync.session import scratch_path
 from tablesync.sinks.columnar import ColumnarTable, TableExistsError
-from tablesync.sinks.jdbc import MissingTableError, insert_rows, update_constants, upsert_rows, write_table
+from tablesync.sinks.jdbc import MissingTableError, insert_computed, insert_rows, update_constants, upsert_rows, write_table
 from tablesync.sources.jdbc import Database, read_table
 from tablesync.tables import read_feed
 
@@ -232,3 +232,28 @@ def test_insert_takes_named_fields_without_nulls_and_copies(spark):
     assert {tuple(r) for r in read_table(spark, db, "U3").collect()} == {(1, 10, "a"), (2, 20, None)}
     with pytest.raises(ValueError, match="nowhere"):
         insert_rows(new, db, "U3", fields=["nowhere"])
+
+
+def test_upsert_follows_a_rule_per_column_and_a_condition(spark):
+    db = derby()
+    schema = 'id BIGINT, n BIGINT, last INT, note STRING'
+    write_table(spark.createDataFrame([(1, 10, 5, "a"), (2, 20, 9, "b"), (3, 30, 1, "c")], schema), db, "U4", "create")
+    changes = spark.createDataFrame([(1, 1, 7, "x"), (2, 2, 3, "y"), (3, 0, 8, "z"), (4, 4, 4, "new")], schema)
+    later = 'CASE WHEN s."last" > t."last" THEN s."last" ELSE t."last" END'
+    upsert_rows(changes, db, "U4", ["id"], rules={"N": 't."n" + s."n"', "last": later}, where='s."n" > 0')
+    assert rows(spark, db, "U4") == [(1, 11, 7, "x"), (2, 22, 9, "y"), (3, 30, 1, "c"), (4, 4, 4, "new")]
+    for column in ("id", "nowhere"):
+        with pytest.raises(ValueError, match="no column to update"):
+            upsert_rows(changes, db, "U4", ["id"], rules={column: "1"})
+
+
+def test_the_database_computes_inserted_values(spark):
+    db = derby()
+    write_table(spark.createDataFrame([(1, "KEPT", 0)], "id BIGINT, label STRING, n INT"), db, "U5", "create")
+    new = spark.createDataFrame([(0, "a"), (1, "b"), (2, None)], "number BIGINT, name STRING")
+    values = {"id": 's."number" + 1', "label": 'UPPER(CAST(s."name" AS VARCHAR(20)))'}
+    for _ in range(2):
+        assert insert_computed(new, db, "U5", values, keys=["id"]) == 3
+        assert rows(spark, db, "U5") == [(1, "KEPT", 0), (2, "B", None), (3, None, None)]
+    with pytest.raises(ValueError, match="keys"):
+        insert_computed(new, db, "U5", values, keys=["n"])
