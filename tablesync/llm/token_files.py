@@ -26,8 +26,8 @@ from tablesync.session import scratch_path
 
 #: Raw ids in one shard, unless a single document has more.
 SHARD_BYTES = 8 << 20
-#: Words whose ids a worker remembers; when there are more it starts afresh.
-REMEMBERED_WORDS = 100_000
+#: Words whose ids a worker remembers; when there are more, only those used since the last time stay.
+REMEMBERED_WORDS = 500_000
 
 SHARD_SCHEMA = (
     "shard string, part int, n_ids long, first_key long, last_key long, keys binary, offsets binary, "
@@ -158,14 +158,17 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         new = list(set(words).difference(self._known))
         if new:
-            if len(self._known) + len(new) > REMEMBERED_WORDS:
-                self._known.clear()
+            if len(self._known) + len(new) > REMEMBERED_WORDS // 2:
+                self._older, self._known = self._known, {}
                 new = list(set(words))
+            self._known.update((w, self._older[w]) for w in new if w in self._older)
+            new = [w for w in new if w not in self._known]
             forms = list(map(plain_form, new))
             plain = list({part for form in forms for part in form}.difference(self._known))
             encoded = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
