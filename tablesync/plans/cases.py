@@ -51,13 +51,11 @@ def orphan_checks(checks: DataFrame, cases: DataFrame) -> DataFrame:
     """Checks that cannot close a case properly, once per check id, with the problem."""
     distinct_checks = checks.select("check_id", KEY, "check_date_time").dropDuplicates(["check_id"])
     known = cases.select(KEY, "start_date", F.lit(True).alias("__known"))
-    j = distinct_checks.join(known, KEY, "left")
-    problem = (
-        F.when(F.col(KEY).isNull(), "null_case")
-        .when(F.col("__known").isNull(), "unknown_case")
-        .when(F.col("check_date_time") < F.col("start_date"), "before_start")
-    )
-    return j.select("check_id", KEY, problem.alias("problem")).where(F.col("problem").isNotNull())
+    # Checks without a case match nothing; in the join they would all meet in one task.
+    unnamed = distinct_checks.where(F.col(KEY).isNull()).select("check_id", KEY, F.lit("null_case").alias("problem"))
+    j = distinct_checks.where(F.col(KEY).isNotNull()).join(known, KEY, "left")
+    problem = F.when(F.col("__known").isNull(), "unknown_case").when(F.col("check_date_time") < F.col("start_date"), "before_start")
+    return j.select("check_id", KEY, problem.alias("problem")).where(F.col("problem").isNotNull()).unionByName(unnamed)
 
 
 def lost_sales_per_shop_month(cases: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tablesync.plans.cases import orphan_checks
 from tablesync.plans.sales import OPENED_CASES_SQL, SalesSummary, cases_open_from_sales, new_cases, open_cases, units_lost
 from tablesync.tables import schema_of
 from tests.expected import assert_matches_sql
@@ -107,3 +108,11 @@ def test_summary_does_not_depend_on_rounds(spark, rows, cuts):
     if cuts:
         with pytest.raises(ValueError):
             summary.add_round(lines, ends[0])
+
+
+def test_checks_that_close_no_case(spark):
+    at = START + 5 * DAY
+    cases = spark.createDataFrame([(1, 1, 1, at, None, 1, None)], schema_of("stock_cases"))
+    rows = [(10, 1, 1, at, None, None), (11, 1, 1, at - DAY, None, None), (12, 9, 1, at, None, None), (13, None, 1, at, None, None)]
+    found = orphan_checks(spark.createDataFrame(rows + rows, schema_of("shelf_checks")), cases).collect()
+    assert sorted(map(tuple, found)) == [(11, 1, "before_start"), (12, 9, "unknown_case"), (13, None, "null_case")]
