@@ -11,6 +11,7 @@ a reader that looks for one key skips the others.
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -145,6 +146,10 @@ def plain_form(word: str) -> tuple[str, str]:
     return word, ""
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Ids of texts for tokenizers that ignore case and treat words and signs between spaces separately.
 
@@ -157,6 +162,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        split = self._tokenizer.pre_tokenizer
+        #: Whether the model gets words of small Latin letters as they are, so that it can be asked directly.
+        self._takes_words = split is not None and [part for part, _ in split.pre_tokenize_str("word")] == ["word"]
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -170,9 +179,12 @@ class WordEncoder:
             self._known.update((w, self._older[w]) for w in new if w in self._older)
             new = [w for w in new if w not in self._known]
             forms = list(map(plain_form, new))
-            plain = list({part for form in forms for part in form}.difference(self._known))
-            encoded = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, encoded, strict=True))
+            parts = {part for form in forms for part in form}.difference(self._known)
+            plain = {w for w in parts if w.isascii() and w.isalpha() and w.islower()} if self._takes_words else set()
+            self._known.update((w, pack_ids([token.id for token in self._model.tokenize(w)])) for w in plain)
+            others = list(parts - plain)
+            encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self._known.update((w, pack_ids(e.ids)) for w, e in zip(others, encoded, strict=True))
             self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in zip(new, forms, strict=True))
         return b"".join(map(self._known.__getitem__, words))
 
