@@ -25,11 +25,14 @@ from tablesync.llm.workers import ship_package
 
 #: How texts are split before merging bytes: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The pattern always separates a character from white space after it, a Latin letter or digit
-#: from punctuation after it, and letters from digits.
-SEAM = re.compile(r"(?<=[^\s])(?=[ \t\n\r])|(?<=[A-Za-z0-9])(?=[.,;:!?()])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+#: The pattern always separates a character from white space after it, a letter or digit from
+#: punctuation after it, and letters from digits. Letters here are Latin, Han, Kana, Hangul and Thai ones.
+SEAM = re.compile(
+    r"(?<=[^\s])(?=[ \t\n\r])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+    r"|(?<=[A-Za-z0-9\u4e00-\u9fa5\u3041-\u3096\u30a1-\u30fa\uac00-\ud7a3\u0e01-\u0e30])(?=[.,;:!?()\u3001\u3002\u300c\u300d\uff01\uff0c\uff1a\uff1b\uff1f])"
+)
 #: Characters in a piece that is encoded in one go, and to either side of a seam at first.
-PIECE, REACH = 1 << 16, 64
+PIECE, REACH = 1000, 32
 
 Encode = Callable[[str], list[int]]
 
@@ -54,7 +57,8 @@ def encode_tree(text: str, encode: Encode, piece: int = PIECE, reach: int = REAC
         return np.array(encode(text[start:end]), "<u4")
 
     def reduce(start: int, end: int) -> np.ndarray:
-        if end - start <= piece:
+        # Without a place to join at, every join would encode all of it again.
+        if end - start <= piece or first_seam(text, start + 1, end) is None:
             return encoded(start, end)
         middle = (start + end) // 2
         return join(start, middle, end, reduce(start, middle), reduce(middle, end))
@@ -94,7 +98,7 @@ def token_table(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
 
 
-def decode_ids(ids: np.ndarray, path: str, piece: int = PIECE) -> bytes:
+def decode_ids(ids: np.ndarray, path: str, piece: int = 1 << 16) -> bytes:
     """Bytes of the tokens, joined in halves."""
     if len(ids) > piece:
         middle = len(ids) // 2

@@ -251,7 +251,7 @@ def test_as_many_bad_urls_block_a_host_on_a_large_table(spark):
 def test_byte_pairs_equal_the_library_on_any_cut():
     whole = byte_pairs.load_ranks(RANKS)
     rng = random.Random(5)
-    for alphabet in ("ab 1.,'s", "é漢 \n\t!ab", "'re'll 12 ", "   \n a"):
+    for alphabet in ("ab 1.,'s", "é漢 \n\t!ab", "漢字、かな。！ไทย1", "'re'll 12 ", "   \n a"):
         for _ in range(60):
             text = "".join(rng.choices(alphabet, k=rng.randint(0, 400)))
             ids = byte_pairs.encode_tree(text, whole.encode_ordinary, piece=16, reach=4)
