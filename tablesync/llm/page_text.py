@@ -4,13 +4,14 @@ The parser's events are cut into lines, one per block element. A line's ratio is
 by the tags in it; the ratios are smoothed along the page, so that a short paragraph among long
 ones counts as text. Lines above a threshold mark content, and the smallest part of the page around the
 regions (article, main part or innermost container) in which they lie is taken in full. So are all
-articles if one is, and on pages without any, every line elsewhere that is more than links. Menus, forms, adverts and the like are
-known by their element, role, whole class names or id, and never taken unless the article itself is
-in them.
+articles if one is. On pages without any, the container around that part goes with it, unless it is the page's body, and so
+does text that stands directly in the body. Menus, forms, adverts and the like are known by their element, role, whole class
+names or id, and never taken unless the article itself is in them.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
@@ -38,16 +39,18 @@ ASIDE_ROLES = set("alertdialog banner complementary contentinfo dialog menu menu
 ASIDE_NAMES = set(
     "ad adbanner adbox adcontainer ads adslot advert advertisement advertisements adverts adwrapper banner breadcrumb breadcrumbs "
     "comment commentlist comments commentsarea commentsection complementary contentinfo cookie cookiebanner cookiebar cookieconsent "
-    "cookienotice disqus disqusthread dialog footer footermenu gdpr leftsidebar mainmenu mainnav mainnavigation modal nav navbar navmenu "
+    "cookiemessage cookienotice copyright disqus disqusthread dialog footer footermenu gdpr leftsidebar mainmenu mainnav mainnavigation modal nav navbar navmenu "
     "newslettersignup pagefooter pagination popup postnavigation primarymenu promo relatedarticles relatedlinks relatedposts "
     "relatedstories replies rightsidebar searchbox searchform sharebar sharebuttons sharelinks sidebar sidebarleft sidebarright "
     "sidenav sitefooter sitenav sitenavigation socialbuttons socialicons sociallinks socialmedia socialshare sponsored subscribe "
-    "toolbar topnav widget widgetarea widgets".split()
+    "toolbar topbar topnav widget widgetarea widgets".split()
 )
 #: Names that as an id may also come from a heading's words.
 TOPIC_NAMES = set(
     "advertising consent cookies menu navigation newsletter notices promotion related search share sharing social sponsor subscription".split()
 )
+#: Last parts of names, such as reader-comments, that tell the same.
+COMMENT_NAMES = {"comments", "replies"}
 HEADER_NAMES = set("header masthead siteheader".split())
 NO_SEPARATORS = str.maketrans("", "", "-_")
 SPREAD = 1.0
@@ -64,6 +67,8 @@ def has_aside_name(tag: str, attrs: list[tuple[str, str | None]], in_main: bool)
             return True
         if name in ("class", "id"):
             names = (value or "").lower().translate(NO_SEPARATORS).split()
+            if not COMMENT_NAMES.isdisjoint(re.split("[-_]", part)[-1] for part in (value or "").lower().split()):
+                return True
             if not ASIDE_NAMES.isdisjoint(names) or (not in_main and not HEADER_NAMES.isdisjoint(names)):
                 return True
             if not TOPIC_NAMES.isdisjoint(names) and (name == "class" or not (in_main or tag == "section")):
@@ -105,6 +110,8 @@ class PageLines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[bool, int], bool]] = []
         #: The region around each region; the first is the whole page.
         self.around = [0]
+        #: Regions that are the whole page or its body.
+        self.outermost = {0}
         self._cut: list[tuple[list[tuple[int, bool, str]], int, tuple[bool, int]]] = []
         self._open = [Element("")]
         self._asides = [Aside(-1)]
@@ -132,6 +139,8 @@ class PageLines(HTMLParser):
         if not in_main and (tag in MAIN or tag in CONTAINERS):
             self.around.append(around.region[1])
             here.region = (tag in MAIN, len(self.around) - 1)
+            if tag == "body":
+                self.outermost.add(here.region[1])
         here.in_paragraph |= tag == "p"
         here.in_link |= tag == "a"
         if tag in UNREAD_TAGS:
@@ -212,15 +221,17 @@ def smooth(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
     return np.convolve(padded, weights, "valid") / np.convolve(np.pad(np.ones(len(ratios)), reach), weights, "valid")
 
 
-def within_common(around: list[int], regions: set[int]) -> list[bool]:
-    """For each region, whether it lies in the smallest one around all of ``regions``.
-
-    ``around`` names the region around each; outer ones come first.
-    """
+def common_region(around: list[int], regions: set[int]) -> int:
+    """The smallest region around all of ``regions``; ``around`` names the region around each, outer ones first."""
     common, *others = regions
     for other in others:
         while common != other:
             common, other = min(common, other), around[max(common, other)]
+    return common
+
+
+def within_region(around: list[int], common: int) -> list[bool]:
+    """For each region, whether it lies in ``common``."""
     within = [common == 0]
     for i in range(1, len(around)):
         within.append(i == common or within[around[i]])
@@ -239,11 +250,14 @@ def main_text(html: str | None) -> str:
     content = ratios >= min(ratios.max() / 2, ratios.mean())
     regions = {line[2] for line, chosen in zip(page.lines, content, strict=True) if chosen}
     has_article = any(in_main for in_main, _ in regions)
-    within = within_common(page.around, {region for in_main, region in regions if in_main or not has_article})
+    common = common_region(page.around, {region for in_main, region in regions if in_main or not has_article})
+    if not has_article and page.around[common] not in page.outermost:
+        common = page.around[common]
+    within = within_region(page.around, common)
     return "\n".join(
         text
         for text, _, (in_main, region), only_links in page.lines
-        if within[region] or in_main or not (has_article or only_links)
+        if within[region] or in_main or (region in page.outermost and not (has_article or only_links))
     )
 
 

@@ -215,6 +215,22 @@ def test_short_lines_beside_long_paragraphs_are_kept():
     assert both.endswith("\nBrief.")
 
 
+def test_ratios_choose_the_text_of_pages_without_an_article(monkeypatch):
+    text = "<p>A paragraph of the page that is long enough to matter, like those beside it.</p>" * 4
+    page = f"<body><h1>Title</h1><div class=hotline>Call us</div><div>{text}<p>Short.</p></div><div class=imprint>Made here</div></body>"
+    assert page_text.main_text(page).split("\n")[::5] == ["Title", "Short."]
+    monkeypatch.setattr(page_text, "smooth", np.ones_like)
+    assert "Call us" in page_text.main_text(page)
+
+
+def test_comments_and_notices_are_known_by_their_names():
+    text = "<p>A paragraph of the article that is long enough to matter.</p>"
+    for name in ("class=reader-comments", "id=post-comments", "class=user_replies"):
+        assert page_text.main_text(f"<article>{text * 2}<section {name}><p>I disagree.</p></section></article>").count("\n") == 1
+    for name in ("top-bar", "copyright", "cookie-message"):
+        assert page_text.main_text(f"<div class={name}>Be it known</div><div>{text}</div>").startswith("A paragraph")
+
+
 def test_urls_are_judged_by_the_longest_rule_then_by_mined_ones(spark):
     urls = [None, "no scheme", "http://A.example.NET/en/1?x#y", "http://example.net/de/", "https://b.org/fr/", "http://net", "x://spam.io/win/7"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
