@@ -71,7 +71,10 @@ def site_rule(host: Column, path: Column, rules: Sequence[UrlRule] = SITE_RULES)
 
 
 def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_urls: int = 25) -> DataFrame:
-    """Blocking rules as sorted token arrays with their confidence.
+    """Blocking rules with their confidence. ``parts`` has an array of tokens for each part of a rule.
+
+    A rule fits a URL that holds one token or more of every part. Tokens that exactly the same labelled
+    URLs hold are one part: any of them says the same, and combining them would only multiply rules.
 
     ``labelled`` has ``url`` and ``bad`` (0 or 1). Only rules on which a shorter rule is not
     already as sure are kept. Without labelled URLs, or when no combination is sure enough, the
@@ -90,15 +93,21 @@ def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_urls: int =
         .where(F.col("n_bad") >= min_urls)
     )
     sure = held.where("n_bad = n_urls").select(
-        F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("n_bad") / n).alias("support")
+        F.array(F.array("token")).alias("parts"), F.lit(1.0).alias("confidence"), (F.col("n_bad") / n).alias("support")
     )
-    combined = (
+    mixed = (
         urls.select("tokens").distinct()
         .select("tokens", F.explode("tokens").alias("token"))
-        .join(held.where("n_bad < n_urls"), "token")
-        .groupBy("tokens")
-        .agg(F.collect_list("token").alias("items"))
+        .join(held.where("n_bad < n_urls").select("token"), "token")
+    )
+    # Two 64-bit hashes and a count of the token sets that hold a token stand for those sets.
+    holders = [F.bit_xor(F.xxhash64("tokens")), F.bit_xor(F.xxhash64(F.lit(1), "tokens")), F.count("*")]
+    same = (
+        mixed.groupBy("token").agg(F.struct(*holders).alias("holders"))
+        .groupBy("holders").agg(F.array_sort(F.collect_list("token")).alias("part"))
+        .select(F.col("part")[0].alias("token"), "part")
     )
+    combined = mixed.join(same, "token").groupBy("tokens").agg(F.collect_list("token").alias("items"))
     baskets = urls.join(combined, "tokens", "left").select(
         F.concat(F.coalesce("items", F.array()), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
     )
@@ -115,14 +124,22 @@ def mine_rules(labelled: DataFrame, min_confidence: float = 0.8, min_urls: int =
         "rule_id", "confidence", F.array_remove("tokens", F.col("left_out")).alias("part")
     )
     needless = less.join(shorter, "part").where(F.col("part_confidence") >= F.col("confidence")).select("rule_id").distinct()
-    return numbered.join(needless, "rule_id", "left_anti").unionByName(sure.withColumn("rule_id", F.xxhash64("tokens")))
+    whole = (
+        numbered.join(needless, "rule_id", "left_anti")
+        .select("confidence", "support", "rule_id", F.explode("tokens").alias("token"))
+        .join(same, "token")
+        .groupBy("rule_id", "confidence", "support")
+        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    )
+    return whole.select("parts", "confidence", "support").unionByName(sure)
 
 
 def index_rules(rules: DataFrame) -> DataFrame:
-    """Each rule under the one of its tokens that the fewest rules hold."""
-    held = rules.select("tokens", F.explode("tokens").alias("token"))
-    shared = held.groupBy("token").agg(F.count("*").alias("n_rules"))
-    return held.join(shared, "token").groupBy("tokens").agg(F.min_by("token", F.struct("n_rules", "token")).alias("token"))
+    """Each rule under the tokens of the one part that the fewest rules have."""
+    held = rules.select("parts", F.explode("parts").alias("part"))
+    shared = held.groupBy("part").agg(F.count("*").alias("n_rules"))
+    rarest = held.join(shared, "part").groupBy("parts").agg(F.min_by("part", F.struct("n_rules", "part")).alias("part"))
+    return rarest.select("parts", F.explode("part").alias("token"))
 
 
 def filter_urls(
@@ -131,7 +148,7 @@ def filter_urls(
     """Host, path, site rule and verdict of every URL.
 
     The longest fitting site rule decides; without one, a URL is blocked when a mined rule has
-    all its tokens in it, and allowed otherwise. A NULL URL, or one without ``://``, has an empty
+    a token of each of its parts in it, and allowed otherwise. A NULL URL, or one without ``://``, has an empty
     host and path and is allowed. Repeated rows are each judged.
     """
     url = F.col("url")
@@ -139,13 +156,13 @@ def filter_urls(
         pages.select(F.col(key_col), url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens"))
         .withColumn("site", site_rule(F.col("host"), F.col("path"), rules))
     )
-    index = index_rules(mine_rules(labelled, **mining)).groupBy("token").agg(F.collect_list("tokens").alias("combinations"))
+    index = index_rules(mine_rules(labelled, **mining)).groupBy("token").agg(F.collect_list("parts").alias("combinations"))
     # Only combinations of tokens that no site rule has judged need the index.
     combos = judged.where(F.col("site").isNull()).select("tokens").distinct()
     blocked = (
         combos.select("tokens", F.explode("tokens").alias("token"))
         .join(index, "token")
-        .where(F.exists("combinations", lambda rule: F.size(F.array_except(rule, F.col("tokens"))) == 0))
+        .where(F.exists("combinations", lambda rule: F.forall(rule, lambda part: F.arrays_overlap(part, F.col("tokens")))))
         .select("tokens")
         .distinct()
         .withColumn("mined", F.lit("block"))

@@ -1,6 +1,7 @@
 """Each operator against a plain brute-force version, on small made-up rows with odd ones among them."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -264,6 +265,38 @@ def test_as_many_bad_urls_block_a_host_on_a_large_table(spark):
     assert [found[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
 
 
+def test_keys_that_always_come_together_are_mined_as_one(spark):
+    keys = "&".join(f"k{i}=1" for i in range(30))
+    labelled = spark.createDataFrame(
+        [(f"http://a.example/p?{keys}", int(i < 36)) for i in range(40)] + [("http://a.example/p?other=1", 0)] * 40, "url string, bad int"
+    )
+    urls = ["http://b.example/?k7=2", "http://a.example/p", f"http://c.example/?{keys}"]
+    found = by_id(url_filters.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labelled), "page_id")
+    assert [found[i]["verdict"] for i in range(3)] == ["block", "allow", "block"]
+
+
+def test_mined_rules_block_what_a_search_of_all_combinations_does(spark):
+    rng = random.Random(3)
+    words = "abcdef"
+    rows = []
+    for _ in range(400):
+        held = [w for w in words if rng.random() < 0.5]
+        if "a" in held:
+            held.append("twin")
+        rows.append((held, int(("a" in held and "b" in held) or rng.random() < 0.1)))
+    labelled = spark.createDataFrame([("http://x/?" + "&".join(held), bad) for held, bad in rows], "url string, bad int")
+    rules = []
+    for size in range(1, 8):
+        for combination in map(set, itertools.combinations([*words, "twin"], size)):
+            bad = [b for held, b in rows if combination <= set(held)]
+            if sum(bad) >= 25 and sum(bad) >= 0.8 * len(bad):
+                rules.append(combination)
+    queries = [set(c) for size in range(4) for c in itertools.combinations([*words, "twin"], size)]
+    pages = spark.createDataFrame([(i, "http://y/?" + "&".join(sorted(q))) for i, q in enumerate(queries)], "page_id long, url string")
+    found = by_id(url_filters.filter_urls(pages, labelled), "page_id")
+    assert rules and [found[i]["verdict"] == "block" for i in range(len(queries))] == [any(r <= q for r in rules) for q in queries]
+
+
 def test_byte_pairs_equal_the_library_on_any_cut():
     whole = byte_pairs.load_ranks(RANKS)
     rng = random.Random(5)
