@@ -289,3 +289,44 @@ def reconcile(source: DataFrame, target: DataFrame, keys: str | Sequence[str], c
     return j.select(*[F.coalesce(F.col(f"s.{k}"), F.col(f"t.{k}")).alias(k) for k in keys], status.alias("status")).where(
         F.col("status").isNotNull()
     )
+
+
+def row_digests(df: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+    """Row count and digest of ``columns`` per ``group``; equal rows in any order give equal digests."""
+    # A hash skips NULLs, so where they stand is hashed as well.
+    nulls = F.concat(*(quoted(c).isNull().cast("int").cast("string") for c in columns))
+    row = F.xxhash64(nulls, *(quoted(c) for c in columns)).cast("decimal(38,0)")
+    return df.groupBy(group.alias("__group")).agg(F.count("*").alias("rows"), F.sum(row).alias("digest"))
+
+
+def differing_ranges(source: DataFrame, target: DataFrame, key: str, compare: Sequence[str], ranges: int) -> list[tuple[int, int]]:
+    """First and last key of each stretch in which the two tables differ, at most ``ranges`` of them."""
+    ends = [df.agg(F.min(quoted(key)), F.max(quoted(key))).first() for df in (source, target)]
+    known = [int(value) for row in ends for value in row if value is not None]
+    if not known:
+        return []
+    first, width = min(known), (max(known) - min(known)) // ranges + 1
+    group = F.floor((quoted(key) - F.lit(first)) / F.lit(width))
+    columns = [key, *compare]
+    s, t = (row_digests(df.where(quoted(key).isNotNull()), columns, group) for df in (source, target))
+    same = F.col("s.rows").eqNullSafe(F.col("t.rows")) & F.col("s.digest").eqNullSafe(F.col("t.digest"))
+    differ = s.alias("s").join(t.alias("t"), "__group", "full").where(~same).select("__group").collect()
+    stretches: list[tuple[int, int]] = []
+    for i in sorted(int(row[0]) for row in differ):
+        start, end = first + i * width, first + (i + 1) * width - 1
+        if stretches and stretches[-1][1] == start - 1:
+            start = stretches.pop()[0]
+        stretches.append((start, end))
+    return stretches
+
+
+def reconcile_by_ranges(source: DataFrame, target: DataFrame, key: str, compare: Sequence[str], ranges: int = 256) -> DataFrame:
+    """The same as ``reconcile`` for a whole-number key, for copies that hardly differ.
+
+    Both tables are first reduced to one digest per range of keys. Only rows in ranges whose digests
+    differ are joined; their limits are plain comparisons, which reach the scan.
+    """
+    wanted = quoted(key).isNull()
+    for first, last in differing_ranges(source, target, key, compare, ranges):
+        wanted = wanted | quoted(key).between(first, last)
+    return reconcile(source.where(wanted), target.where(wanted), key, compare)

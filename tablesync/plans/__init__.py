@@ -1,6 +1,6 @@
 """The retail jobs, each ``job(spark, base_dir) -> DataFrame`` over a folder of feeds."""
 
-from tablesync.plans import assortment, cases, history, layout, models, products, receipts, sales, validation
+from tablesync.plans import assortment, case_upkeep, cases, history, layout, models, products, receipts, reports, sales, validation
 
 #: Jobs that read only the feeds in ``base_dir`` (and the shared scratch folder for staging).
 JOBS = {
@@ -14,6 +14,7 @@ JOBS = {
     "products_replay_by_day": products.products_replay_by_day,
     "products_script_export": products.products_script_export,
     "sync_reconcile": products.sync_reconcile,
+    "sync_reconcile_by_ranges": products.sync_reconcile_by_ranges,
     "products_history": history.products_history,
     "receipts_list_price_asof": history.receipts_list_price_asof,
     "assortment_delist": assortment.assortment_delist,
@@ -27,6 +28,11 @@ JOBS = {
     "cases_lost_sales_from_tills": sales.cases_lost_sales_from_tills,
     "cases_open_from_sales": sales.cases_open_from_sales,
     "sales_summary_by_rounds": sales.sales_summary_by_rounds,
+    "cases_close_by_sales": case_upkeep.cases_close_by_sales,
+    "cases_merge_overlapping": case_upkeep.cases_merge_overlapping,
+    "cases_archive_closed": case_upkeep.cases_archive_closed,
+    "cases_close_in_buckets": layout.cases_close_in_buckets,
+    "sales_report_subtotals": reports.sales_report_subtotals,
     "case_duration_model": models.case_duration_model,
     "stockout_risk_model": models.stockout_risk_model,
     "conform_columns": validation.conform_columns,

@@ -23,6 +23,7 @@ from tablesync.operators.changes import (
     merge_changes,
     pick_per_key,
     reconcile,
+    reconcile_by_ranges,
     update_from,
     upsert,
 )
@@ -125,6 +126,11 @@ def reconcile_with(source: DataFrame, target: DataFrame) -> DataFrame:
     return reconcile(source, target, KEY, [c for c in PRODUCT_COLUMNS if c != KEY])
 
 
+def reconcile_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The same for a copy that hardly differs: only ranges of codes with different digests are compared row by row."""
+    return reconcile_by_ranges(source, copy, KEY, [c for c in PRODUCT_COLUMNS if c != KEY])
+
+
 NULL_DAY = 2_147_483_647  # the round for changes without a time runs after every dated day
 
 
@@ -264,6 +270,13 @@ def sync_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconcile_with(products_cdc_merge(spark, base_dir), read_feed(spark, base_dir, "products"))
 
 
+def sync_reconcile_by_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged master, stored first since it is read twice, compared with the master before the merge."""
+    merged, path = products_cdc_merge(spark, base_dir), scratch_path(spark, "merged-products")
+    merged.write.parquet(path)
+    return reconcile_copy(spark.read.schema(merged.schema).parquet(path), read_feed(spark, base_dir, "products"))
+
+
 def products_replay_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The master rebuilt from the feed day by day, with progress recorded in a fresh state folder."""
     state = scratch_path(spark, "product_replay")
