@@ -277,9 +277,13 @@ def group_documents(docs: DataFrame, shingle_size: int = 5, threshold_pct: int =
     compare_blocks(compared, threshold_pct).write.parquet(f"{work}/other-links")
     components = smallest_reachable(links.unionByName(spark.read.parquet(f"{work}/other-links")), f"{work}/other")
 
-    known = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-    found = known.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
-    component = F.coalesce("component", "class_id", "doc_id")
+    # Components are looked up once per different set, and documents without one stay out of the join.
+    placed_sets = classes.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left").select(
+        "digest", F.coalesce("component", "class_id").alias("component")
+    )
+    alone = signed.where("digest IS NULL OR doc_id IS NULL").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component"))
+    found = wordy.select("doc_id", "n_shingles", "digest").join(placed_sets, "digest").drop("digest").unionByName(alone)
+    component = F.coalesce("component", "doc_id")
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
