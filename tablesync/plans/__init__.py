@@ -1,6 +1,6 @@
 """The retail jobs, each ``job(spark, base_dir) -> DataFrame`` over a folder of feeds."""
 
-from tablesync.plans import assortment, case_upkeep, cases, history, layout, models, products, receipts, reports, sales, validation
+from tablesync.plans import assortment, case_upkeep, cases, history, layout, models, products, receipts, reports, sales, shelves, validation
 
 #: Jobs that read only the feeds in ``base_dir`` (and the shared scratch folder for staging).
 JOBS = {
@@ -20,6 +20,8 @@ JOBS = {
     "assortment_delist": assortment.assortment_delist,
     "assortment_delist_one_file": assortment.assortment_delist_one_file,
     "assortment_delete_delisted": assortment.assortment_delete_delisted,
+    "availability_by_shop_day": shelves.availability_by_shop_day,
+    "price_labels_insert": shelves.price_labels_insert,
     "delist_requests_unmatched": assortment.delist_requests_unmatched,
     "delist_requests_latest": assortment.delist_requests_latest,
     "cases_close_from_checks": cases.cases_close_from_checks,
