@@ -132,6 +132,7 @@ def case_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 HORIZON_DAYS = 7
 LOOKBACK_DAYS = 28
+SNAPSHOTS_PER_TASK = 500_000  # about 60 MB of training vectors
 RISK_FEATURES = [
     "lines_7d", "lines_28d", "qty_7d", "qty_28d", "days_since_sale", "cases_before",
     "days_since_case", "is_weighted_num", "list_price_num",
@@ -208,19 +209,31 @@ def risk_snapshots(lines: DataFrame, cases: DataFrame, shops: DataFrame, product
     )
 
 
-def risk_pipeline() -> Pipeline:
+def risk_features() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="shop_format", outputCol="format_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="format_index", outputCol="format_flags"),
         VectorAssembler(inputCols=[*RISK_FEATURES, "format_flags"], outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
 
+def training_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` spread evenly over parts of about ``SNAPSHOTS_PER_TASK``, as many as there are cores at least.
+
+    The regression keeps each part in memory as plain vectors, many times the size of the compressed
+    files they are read from, and reads it anew on every iteration.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // SNAPSHOTS_PER_TASK))
+    return rows.repartition(parts, "shop_id", "plu", "cutoff_day")
+
+
 def train_risk_model(snapshots: DataFrame, last_labelled_day: int) -> PipelineModel:
-    """Fit the pipeline on snapshots whose whole horizon is observed."""
-    return risk_pipeline().fit(snapshots.where(F.col("cutoff_day") + HORIZON_DAYS <= F.lit(last_labelled_day)))
+    """Fit features and regression on snapshots whose whole horizon is observed."""
+    observed = snapshots.where(F.col("cutoff_day") + HORIZON_DAYS <= F.lit(last_labelled_day))
+    features = risk_features().fit(observed)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    return PipelineModel([*features.stages, regression.fit(features.transform(training_parts(observed)))])
 
 
 def held_out_auc(snapshots: DataFrame, split_day: int, last_labelled_day: int) -> tuple[float, float]:

@@ -63,3 +63,13 @@ def test_risk_scores_are_probabilities(spark, sf0001):
     low, high, n = out.agg(F.min("risk"), F.max("risk"), F.count("*")).first()
     assert n > 0 and 0.0 <= low <= high <= 1.0
     assert out.select("shop_id", "plu").distinct().count() == n
+
+
+def test_training_parts_stay_small_as_snapshots_grow(spark, monkeypatch):
+    monkeypatch.setattr(models, "SNAPSHOTS_PER_TASK", 100)
+    # Made-up snapshots of one shop, all in a single part.
+    rows = spark.range(0, 10_000, 1, 1).select(F.lit(1).alias("shop_id"), F.col("id").alias("plu"), F.lit(7).alias("cutoff_day"))
+    parts = models.training_parts(rows)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 200
+    assert parts.exceptAll(rows).isEmpty()
