@@ -11,10 +11,11 @@ a reader that looks for one key skips the others.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,10 @@ from tablesync.session import scratch_path
 SHARD_BYTES = 8 << 20
 #: Words whose ids a worker remembers; when there are more, only those used since the last time stay.
 REMEMBERED_WORDS = 500_000
+#: Signs that may follow a word; they are encoded apart from it.
+SIGNS = string.punctuation
+#: The first character after the Latin letters of Unicode's first blocks.
+LATIN_END = "\u0250"
 
 SHARD_SCHEMA = (
     "shard string, part int, n_ids long, first_key long, last_key long, keys binary, offsets binary, "
@@ -136,20 +141,24 @@ class Shard:
         return None if place < 0 else np.frombuffer(self.ids_at(place), "<u4")
 
 
-def plain_form(word: str) -> tuple[str, str]:
-    """The lower-case word and the comma or full stop after it, for words of Latin letters; else the word as it is."""
-    if word.isascii():
-        if word.isalpha():
-            return word.lower(), ""
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
-            return word[:-1].lower(), word[-1]
-    return word, ""
-
-
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class KnownWords(dict):
+    """Ids by word; those of a new word are taken from ``older`` or computed when it is first asked for."""
+
+    def __init__(self, compute: Callable[[str], bytes], older: dict[str, bytes]):
+        self._compute, self._older = compute, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._compute(word)
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Ids of texts for tokenizers that ignore case and treat words and signs between spaces separately.
 
@@ -163,30 +172,30 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        split = self._tokenizer.pre_tokenizer
-        #: Whether the model gets words of small Latin letters as they are, so that it can be asked directly.
-        self._takes_words = split is not None and [part for part, _ in split.pre_tokenize_str("word")] == ["word"]
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        #: What the model gets for each small Latin letter, so that it can be asked directly for words of them.
+        self._letters = {ord(c): self._model_input(c) for c in map(chr, range(ord(LATIN_END))) if c.isalpha() and c == c.lower()}
+        self._takes_words = self._model_input("wörd") == "wörd".translate(self._letters)
+        self._known = KnownWords(self._encode_word, {})
+
+    def _model_input(self, text: str) -> str:
+        normalizer, split = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return " ".join(part for part, _ in split.pre_tokenize_str(text)) if split else text
+
+    def _encode_word(self, word: str) -> bytes:
+        stem = word.rstrip(SIGNS)
+        small = stem.lower()
+        if small.isalpha() and max(small) < LATIN_END:
+            if small != word:
+                return self._known[small] + self._known[word[len(stem) :]]
+            if self._takes_words:
+                return pack_ids([token.id for token in self._model.tokenize(word.translate(self._letters))])
+        return pack_ids(self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self._known))
-        if new:
-            if len(self._known) + len(new) > REMEMBERED_WORDS // 2:
-                self._older, self._known = self._known, {}
-                new = list(set(words))
-            self._known.update((w, self._older[w]) for w in new if w in self._older)
-            new = [w for w in new if w not in self._known]
-            forms = list(map(plain_form, new))
-            parts = {part for form in forms for part in form}.difference(self._known)
-            plain = {w for w in parts if w.isascii() and w.isalpha() and w.islower()} if self._takes_words else set()
-            self._known.update((w, pack_ids([token.id for token in self._model.tokenize(w)])) for w in plain)
-            others = list(parts - plain)
-            encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            self._known.update((w, pack_ids(e.ids)) for w, e in zip(others, encoded, strict=True))
-            self._known.update((w, self._known[a] + self._known[b]) for w, (a, b) in zip(new, forms, strict=True))
-        return b"".join(map(self._known.__getitem__, words))
+        if len(self._known) > REMEMBERED_WORDS // 2:
+            self._known = KnownWords(self._encode_word, dict(self._known))
+        return b"".join(map(self._known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)

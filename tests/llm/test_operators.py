@@ -115,6 +115,31 @@ def test_token_files_round_trip(spark, docs, texts):
     assert token_files.read_ids(spark, path, 10**6) is None
 
 
+def test_latin_words_with_signs_need_only_the_model():
+    from tokenizers import Tokenizer
+
+    whole, encoder = Tokenizer.from_file(WORDS_FILE), token_files.WordEncoder(WORDS_FILE)
+    # Some capitals have a small form of two characters or outside the range; the next test has them.
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha() and len(c.lower()) == 1 and c.lower() < token_files.LATIN_END]
+    # Made-up words of every such letter, with and without signs behind them.
+    words = [f"{c}ab{c}{signs}" for c in letters for signs in ("", ",", "'", ".***", "<|")]
+    expected = [whole.encode(w, add_special_tokens=False).ids for w in words]
+    encoder.encode(" ".join(token_files.SIGNS) + " , ' .*** <| ")
+    encoder._tokenizer = None
+    assert [np.frombuffer(encoder.encode(w), "<u4").tolist() for w in words] == expected
+
+
+def test_words_beside_the_latin_ones_are_encoded_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    whole, encoder = Tokenizer.from_file(WORDS_FILE), token_files.WordEncoder(WORDS_FILE)
+    # Made-up text with letters whose small form depends on their place or takes two characters.
+    text = "\u0130STANBUL, \u039f\u0394\u039f\u03a3. \u0394\u03a3! e\u0301t\u00c9e\u0301, it's IT'S, 's 'S. a1b2; \u4e2d\u6587, \t\u00a0x\r\ny  <|endoftext|>, \u023a\u023e"
+    text += " ".join(f"{c}ab{c}," for c in map(chr, range(0x250)) if c.isalpha())
+    for piece in (text, *text.split(" "), ""):
+        assert np.frombuffer(encoder.encode(piece), "<u4").tolist() == whole.encode(piece, add_special_tokens=False).ids
+
+
 def test_perfect_hash_gives_every_key_its_own_slot():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
     index = token_files.PerfectHash.build(keys)
