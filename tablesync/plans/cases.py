@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.time import fractional_days, month_text, utc_date
 from tablesync.operators.changes import pick_per_key, update_from
+from tablesync.sinks.keyed import KeyedTable
 from tablesync.tables import read_feed
 
 KEY = "case_id"
@@ -47,6 +48,11 @@ def close_cases(cases: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def case_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A case table kept as files, whose cases are closed as shelf checks arrive."""
+    return KeyedTable(spark, path, winning_checks, close_cases)
+
+
 def orphan_checks(checks: DataFrame, cases: DataFrame) -> DataFrame:
     """Checks that cannot close a case properly, once per check id, with the problem."""
     distinct_checks = checks.select("check_id", KEY, "check_date_time").dropDuplicates(["check_id"])
