@@ -28,6 +28,7 @@ from tablesync.operators.changes import (
     upsert,
 )
 from tablesync.session import scratch_path
+from tablesync.sinks.keyed import KeyedTable
 from tablesync.tables import read_feed
 
 KEY = "plu"
@@ -68,6 +69,11 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     return pick_per_key(feed, KEY, FEED_ORDER, highest=True)
 
 
+def product_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A product master kept as files, to which the feed is applied as it arrives."""
+    return KeyedTable(spark, path, latest_changes, merge_feed)
+
+
 def upsert_feed(products: DataFrame, feed: DataFrame) -> DataFrame:
     """Whole-row upsert of the feed's insert and update rows; absent columns become NULL."""
     changes = feed_as_rows(feed.where(F.col("op").isin("I", "U")))
